@@ -70,3 +70,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("tabspark", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+
+    Used where a job makes several passes over an expensive intermediate: the
+    passes read the checkpoint files, and a lost executor recomputes nothing
+    upstream of it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
