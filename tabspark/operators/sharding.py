@@ -1,0 +1,35 @@
+"""Row shards for iterative training.
+
+A shard is ``pmod(xxhash64(seed, key), n)``: it depends only on the row key,
+never on partitioning, and rows inside a shard are visited in key order, so
+a run is repeatable.  The shard count grows with the data so that one shard
+fits one task; with a single shard the distributed trainers reduce to the
+sequential algorithm.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ROWS_PER_SHARD = 10_000
+
+
+def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+    return max(1, math.ceil(n_rows / rows_per_shard))
+
+
+def shard_of(key: str, n_shards: int, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(n_shards)).cast("int")
+
+
+def weighted_average(parts: list[tuple], index: int, weight_index: int):
+    """Row-count weighted average of the arrays at ``index`` of each part."""
+    import numpy as np
+
+    total = sum(p[weight_index] for p in parts)
+    if total == 0:
+        return parts[0][index]
+    return sum(np.asarray(p[index]) * p[weight_index] for p in parts) / total
