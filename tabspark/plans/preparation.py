@@ -294,3 +294,186 @@ def fold_split_sizes(spark: SparkSession, data_dir: str, k: int = 10, seed: int
     c = FO.class_folds(D.label_by_median(cl), "label", k, seed)
     return FO.fold_split_sizes(q, "quantile", k).unionByName(FO.fold_split_sizes(c, "class", k))
 
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+# Plain-SQL statements of what the jobs above return, over views named after the
+# tables.  Tests run them in DuckDB and compare with the Spark results.
+
+_REST = [c for c in S.DISTRICT_COLUMNS if c != S.KEY]
+
+
+def sql_is_nan(c: str) -> str:
+    """NaN test by text form: DuckDB's isnan misses NaNs whose sign bit is set."""
+    return f"(lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'))"
+
+
+def sql_nan_to_null(c: str, alias: str | None = None) -> str:
+    return f"CASE WHEN {sql_is_nan(c)} THEN NULL ELSE {c} END AS {alias or c.split('.')[-1]}"
+RAW_DISTRICTS_SQL = ("SELECT block_id, county_id, "
+                     + ", ".join(sql_nan_to_null(c) for c in S.NUMERIC)
+                     + ", ocean_proximity, loaded_at FROM districts")
+CURRENT_DISTRICTS_SQL = f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY block_id ORDER BY loaded_at DESC,
+      median_house_value DESC NULLS LAST, total_rooms DESC NULLS LAST,
+      {', '.join(f'{c} DESC NULLS LAST' for c in _REST)}) AS _rn
+  FROM ({RAW_DISTRICTS_SQL}) r) t
+WHERE _rn = 1"""
+_STANDARD_LIST = ", ".join(f"'{v}'" for v in S.STANDARD_VALUES)
+_INDICATOR_ITEMS = ([f"coalesce(ocean_proximity = '{v}', false) AS {S.CATEGORY}_{s}" for v, s in S.STANDARD_CATEGORIES]
+                    + [f"coalesce(ocean_proximity NOT IN ({_STANDARD_LIST}), false) AS {S.OTHER_INDICATOR}"])
+_INDICATOR_SQL = ", ".join(_INDICATOR_ITEMS)
+CLEANED_DISTRICTS_SQL = f"""
+WITH cur AS ({CURRENT_DISTRICTS_SQL}),
+med AS (SELECT {', '.join(f'quantile_cont({c}, 0.5) AS {c}' for c in S.NUMERIC)} FROM cur)
+SELECT block_id, county_id, {', '.join(f'coalesce(cur.{c}, med.{c}) AS {c}' for c in S.NUMERIC)},
+  coalesce(ocean_proximity = '<1H OCEAN', false) OR ocean_proximity IS NULL AS {S.DEFAULT_INDICATOR},
+  {', '.join(_INDICATOR_ITEMS[1:])}
+FROM cur, med"""
+
+DEDUPE_DISTRICTS_SQL = CURRENT_DISTRICTS_SQL
+LOAD_FEATURE_COLUMNS_SQL = "SELECT " + ", ".join(sql_nan_to_null(c) for c in S.FEATURES) + " FROM districts"
+MISSING_COUNTS_SQL = f"""
+WITH cur AS ({CURRENT_DISTRICTS_SQL})
+{' UNION ALL '.join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing FROM cur"
+                    for c in S.DISTRICT_COLUMNS)}"""
+ONE_HOT_OCEAN_PROXIMITY_SQL = f"WITH cur AS ({CURRENT_DISTRICTS_SQL}) SELECT block_id, {_INDICATOR_SQL} FROM cur"
+IMPUTE_MEDIAN_SQL = f"""
+WITH cur AS ({CURRENT_DISTRICTS_SQL}),
+med AS (SELECT {', '.join(f'quantile_cont({c}, 0.5) AS {c}' for c in S.NUMERIC)} FROM cur)
+SELECT block_id, {', '.join(f'coalesce(cur.{c}, med.{c}) AS {c}' for c in S.NUMERIC)}, ocean_proximity
+FROM cur, med"""
+REPAIR_INDICATORS_SQL = f"""
+WITH cur AS ({CURRENT_DISTRICTS_SQL})
+SELECT block_id, coalesce(ocean_proximity = '<1H OCEAN', false) OR ocean_proximity IS NULL AS {S.DEFAULT_INDICATOR},
+  {', '.join(_INDICATOR_ITEMS[1:])}, ocean_proximity IS NULL AS repaired
+FROM cur"""
+CLEAN_DISTRICTS_SQL = CLEANED_DISTRICTS_SQL
+CATEGORY_VOCABULARY_SQL = f"""
+SELECT ocean_proximity, count(*) AS n_rows, coalesce(ocean_proximity IN ({_STANDARD_LIST}), false) AS is_standard
+FROM districts GROUP BY ocean_proximity"""
+PREVIEW_DISTRICTS_SQL = """
+SELECT * FROM districts ORDER BY block_id, loaded_at, median_house_value NULLS LAST LIMIT 5"""
+LATE_REVISION_COUNTS_SQL = """
+WITH revs AS (SELECT DISTINCT ON (revision_id) * FROM district_revisions),
+d AS (SELECT block_id, epoch_us(received_at) - epoch_us(revised_at) AS us FROM revs)
+SELECT CAST(floor(us / 86400000000) AS INTEGER) AS delay_days, count(*) AS n_revisions,
+  count(DISTINCT block_id) AS n_blocks, CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY 1"""
+_ALL_DISTRICT_COLS = ", ".join(S.DISTRICT_COLUMNS)
+VALIDATE_DISTRICTS_SQL = f"""
+WITH raw AS ({RAW_DISTRICTS_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY {_ALL_DISTRICT_COLS}) AS rn FROM raw),
+j AS (SELECT block_id, ocean_proximity, loaded_at,
+        CASE WHEN rn > 1 THEN 'duplicate_row'
+             WHEN ocean_proximity IS NOT NULL AND ocean_proximity NOT IN ({_STANDARD_LIST}) THEN 'bad_category'
+        END AS reason FROM n)
+SELECT * FROM j WHERE reason IS NOT NULL"""
+
+
+def _merge_sql(district_filter: str, revision_filter: str) -> str:
+    study = S.STUDY_COLUMNS
+    cur = CURRENT_DISTRICTS_SQL.replace("FROM districts", f"FROM districts {district_filter}")
+    picked = ", ".join(
+        (f"CASE WHEN w.block_id IS NOT NULL THEN (CASE WHEN {sql_is_nan('w.' + c)} THEN NULL ELSE w.{c} END) ELSE b.{c} END AS {c}"
+         if c != S.CATEGORY else f"CASE WHEN w.block_id IS NOT NULL THEN w.{c} ELSE b.{c} END AS {c}") for c in study)
+    return f"""
+WITH cur AS ({cur}),
+revs AS (SELECT DISTINCT ON (revision_id) * FROM district_revisions {revision_filter}),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY block_id ORDER BY revised_at DESC,
+          revision_id DESC) AS rn FROM revs) t WHERE rn = 1)
+SELECT coalesce(b.block_id, w.block_id) AS block_id, b.county_id, {picked},
+  CASE WHEN w.block_id IS NOT NULL THEN w.received_at ELSE b.loaded_at END AS updated_at
+FROM cur b FULL OUTER JOIN win w ON b.block_id = w.block_id
+WHERE w.op IS NULL OR w.op <> 'delete'"""
+
+
+APPLY_DISTRICT_REVISIONS_SQL = _merge_sql("", "")
+DISTRICTS_AS_OF_SQL = _merge_sql(f"WHERE loaded_at <= TIMESTAMPTZ '{AS_OF}+00'",
+                                 f"WHERE received_at <= TIMESTAMPTZ '{AS_OF}+00'")
+INCOMPLETE_ROWS_COUNT_SQL = f"""
+WITH cur AS ({CURRENT_DISTRICTS_SQL}), cl AS ({CLEANED_DISTRICTS_SQL})
+SELECT 'raw' AS stage, count(*) AS n_rows,
+  count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in S.DISTRICT_COLUMNS)}) AS n_incomplete FROM cur
+UNION ALL
+SELECT 'cleaned', count(*), count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in S.NUMERIC)}) FROM cl"""
+LABEL_BY_THRESHOLD_SQL = f"""
+WITH cl AS ({CLEANED_DISTRICTS_SQL})
+SELECT block_id, CASE WHEN median_house_value > 250000 THEN 1 ELSE -1 END AS label FROM cl"""
+LABEL_BY_MEDIAN_SQL = f"""
+WITH cl AS ({CLEANED_DISTRICTS_SQL}), m AS (SELECT quantile_cont(median_house_value, 0.5) AS t FROM cl)
+SELECT block_id, CASE WHEN median_house_value > t THEN 1 ELSE -1 END AS label, t AS threshold FROM cl, m"""
+CLASS_DISTRIBUTION_SQL = f"""
+WITH cl AS ({CLEANED_DISTRICTS_SQL}), m AS (SELECT quantile_cont(median_house_value, 0.5) AS t FROM cl),
+l AS (SELECT 'threshold' AS labeling, CASE WHEN median_house_value > 250000 THEN 1 ELSE -1 END AS label FROM cl
+      UNION ALL
+      SELECT 'median', CASE WHEN median_house_value > t THEN 1 ELSE -1 END FROM cl, m)
+SELECT labeling, label, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY labeling) AS share
+FROM l GROUP BY labeling, label"""
+
+
+def _scaler_params_sql(source: str, columns) -> str:
+    parts = []
+    for c in columns:
+        parts.append(f"""SELECT '{c}' AS column_name, avg({c}) AS mean, stddev_pop({c}) AS sd, min({c}) AS lo,
+  max({c}) AS hi, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS med,
+  quantile_cont({c}, 0.75) AS q3 FROM {source}""")
+    return " UNION ALL ".join(parts)
+
+
+_FIT_ROWS = """
+SELECT 'standard' AS scaler, column_name, mean AS center, CASE WHEN sd = 0 THEN 1 ELSE sd END AS scale FROM p
+UNION ALL SELECT 'min_max', column_name, lo, CASE WHEN hi - lo = 0 THEN 1 ELSE hi - lo END FROM p
+UNION ALL SELECT 'robust', column_name, med, CASE WHEN q3 - q1 = 0 THEN 1 ELSE q3 - q1 END FROM p"""
+SCALER_FIT_SQL = f"""
+WITH cl AS ({CLEANED_DISTRICTS_SQL}), p AS ({_scaler_params_sql('cl', S.NUMERIC)})
+{_FIT_ROWS}"""
+
+
+def _raw_scale_sql(kind: str) -> str:
+    return f"""
+WITH cur AS ({CURRENT_DISTRICTS_SQL}), p AS ({_scaler_params_sql('cur', S.FEATURES)}),
+f AS (SELECT * FROM ({_FIT_ROWS}) x WHERE scaler = '{kind}')
+SELECT block_id, {', '.join(
+        f"({c} - (SELECT center FROM f WHERE column_name = '{c}')) / (SELECT scale FROM f WHERE column_name = '{c}') AS {c}"
+        for c in S.FEATURES)}
+FROM cur"""
+
+
+STANDARD_SCALE_SQL = _raw_scale_sql("standard")
+MIN_MAX_SCALE_SQL = _raw_scale_sql("min_max")
+ROBUST_SCALE_SQL = _raw_scale_sql("robust")
+SCALE_FEATURES_STANDARD_SQL = f"""
+WITH cl AS ({CLEANED_DISTRICTS_SQL}), p AS ({_scaler_params_sql('cl', S.NUMERIC)}),
+f AS (SELECT * FROM ({_FIT_ROWS}) x WHERE scaler = 'standard')
+SELECT block_id, county_id, {', '.join(
+    f"({c} - (SELECT center FROM f WHERE column_name = '{c}')) / (SELECT scale FROM f WHERE column_name = '{c}') AS {c}"
+    for c in S.NUMERIC)}, {', '.join(S.INDICATORS)}
+FROM cl"""
+_BIN_PROBS = ", ".join(repr(i / 10) for i in range(11))
+TARGET_QUANTILE_BINS_SQL = f"""
+WITH cl AS ({CLEANED_DISTRICTS_SQL}),
+e AS (SELECT unnest(list_distinct(quantile_cont(median_house_value, [{_BIN_PROBS}]))) AS edge FROM cl),
+b AS (SELECT min(edge) AS lo, max(edge) AS hi FROM e),
+inner_edges AS (SELECT edge FROM e, b WHERE edge > lo AND edge < hi)
+SELECT block_id, CAST((SELECT count(*) FROM inner_edges WHERE edge < cl.median_house_value) AS INTEGER) AS bin
+FROM cl"""
+_ORDER_KEY = "md5(concat('0:', CAST(block_id AS VARCHAR))), block_id"
+SEEDED_ORDER_SQL = f"""
+WITH b AS ({TARGET_QUANTILE_BINS_SQL})
+SELECT block_id, bin, row_number() OVER (ORDER BY {_ORDER_KEY}) - 1 AS position,
+  row_number() OVER (PARTITION BY bin ORDER BY {_ORDER_KEY}) - 1 AS position_in_bin
+FROM b"""
+QUANTILE_FOLDS_SQL = f"""
+WITH b AS ({TARGET_QUANTILE_BINS_SQL})
+SELECT block_id, bin, CAST(ntile(10) OVER (PARTITION BY bin ORDER BY {_ORDER_KEY}) - 1 AS INTEGER) AS fold FROM b"""
+CLASS_FOLDS_SQL = f"""
+WITH l AS ({LABEL_BY_MEDIAN_SQL})
+SELECT block_id, label, CAST((row_number() OVER (PARTITION BY label ORDER BY {_ORDER_KEY}) - 1) % 10 AS INTEGER) AS fold
+FROM l"""
+FOLD_SPLIT_SIZES_SQL = f"""
+WITH q AS ({QUANTILE_FOLDS_SQL}), c AS ({CLASS_FOLDS_SQL}),
+u AS (SELECT 'quantile' AS scheme, fold FROM q UNION ALL SELECT 'class', fold FROM c)
+SELECT scheme, fold, count(*) AS n_test, sum(count(*)) OVER (PARTITION BY scheme) - count(*) AS n_train
+FROM u GROUP BY scheme, fold"""
