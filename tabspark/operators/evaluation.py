@@ -30,7 +30,7 @@ def fold_accuracy(pred: DataFrame) -> DataFrame:
     """Share of rows with ``y_pred == y_true`` per perceptron run, fold and split."""
     return pred.filter(F.col("model") == "perceptron").groupBy("run_id", "fold", "split").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.avg((F.col("y_pred") == F.col("y_true")).cast("double")).alias("accuracy"),
+        (F.count_if(F.col("y_pred") == F.col("y_true")) / F.count(F.lit(1))).alias("accuracy"),
     ).select("run_id", F.col("fold").cast("int"), "split", "n_rows", "accuracy")
 
 

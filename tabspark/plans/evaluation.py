@@ -30,3 +30,33 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.model_comparison(_pred(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_FINITE = "isfinite(y_pred)"
+FOLD_ERROR_METRICS_SQL = f"""
+SELECT run_id, fold, split, max(model) AS model, max(scaler) AS scaler, count(*) AS n_rows,
+  CASE WHEN bool_and({_FINITE}) THEN avg((y_pred - y_true) * (y_pred - y_true)) END AS mse,
+  CASE WHEN bool_and({_FINITE}) THEN avg(abs(y_pred - y_true)) END AS mae,
+  bool_and({_FINITE}) AS all_finite
+FROM fold_predictions GROUP BY run_id, fold, split"""
+FOLD_ACCURACY_SQL = """
+SELECT run_id, fold, split, count(*) AS n_rows, avg(CASE WHEN y_pred = y_true THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM fold_predictions WHERE model = 'perceptron' GROUP BY run_id, fold, split"""
+DIVERGED_FOLDS_SQL = f"""
+SELECT run_id, fold, count(*) FILTER (WHERE NOT {_FINITE}) AS n_nonfinite
+FROM fold_predictions GROUP BY run_id, fold HAVING count(*) FILTER (WHERE NOT {_FINITE}) > 0"""
+CV_SUMMARY_SQL = f"""
+WITH m AS ({FOLD_ERROR_METRICS_SQL}), d AS ({DIVERGED_FOLDS_SQL}),
+k AS (SELECT m.*, d.run_id IS NULL AS kept FROM m LEFT JOIN d ON m.run_id = d.run_id AND m.fold = d.fold)
+SELECT run_id, split, max(model) AS model, max(scaler) AS scaler,
+  avg(mse) FILTER (WHERE kept) AS mean_mse, avg(mae) FILTER (WHERE kept) AS mean_mae,
+  min(mse) FILTER (WHERE kept) AS min_mse, min(mae) FILTER (WHERE kept) AS min_mae,
+  CAST(count(*) FILTER (WHERE kept) AS INTEGER) AS n_folds
+FROM k GROUP BY run_id, split"""
+MODEL_COMPARISON_SQL = f"""
+WITH s AS ({CV_SUMMARY_SQL}),
+g AS (SELECT model, scaler, count(*) AS n_runs, avg(mean_mse) AS test_mse, avg(mean_mae) AS test_mae
+      FROM s WHERE split = 'test' AND model <> 'perceptron' GROUP BY model, scaler)
+SELECT *, CAST(rank() OVER (ORDER BY test_mse ASC NULLS LAST) AS INTEGER) AS rank FROM g"""
