@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,86 @@ def weighted_average(parts: list[tuple], index: int, weight_index: int):
     if total == 0:
         return parts[0][index]
     return sum(np.asarray(p[index]) * p[weight_index] for p in parts) / total
+
+
+def lay_out_shards(df, n_shards: int | None, seed: int, key: str, group: str | None, fold: str | None,
+                   label: str, features: str):
+    """Training rows with ``_grp, _shard, _part, _key, _fold, _y, _x``, one part per partition.
+
+    Returns ``(rows, groups, n_shards)``.  Without ``n_shards``, each group is
+    cut into shards of about ``ROWS_PER_SHARD`` rows, and into at least
+    enough shards that all groups together fill the cluster's task slots.
+
+    ``_part`` numbers the (group, shard) pairs densely.  The rows are range
+    partitioned on it with a fixed partition count: adaptive execution never
+    merges such a shuffle, so every part trains in its own task however small
+    the data is, and the checkpoint keeps the layout, so the per-round
+    ``groupBy("_part")`` reads the files in place without another shuffle.
+    """
+    from tabspark.session import materialize
+
+    gcol = F.col(group).cast("string") if group else F.lit("all")
+    sizes = {r[0]: r[1] for r in df.groupBy(gcol.alias("_grp")).count().collect()}
+    groups = sorted(sizes)
+    if not n_shards:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(shard_count(max(sizes.values(), default=0)), math.ceil(slots / max(1, len(groups))))
+    tagged = df.select(gcol.alias("_grp"), shard_of(key, n_shards, seed).alias("_shard"), F.col(key).alias("_key"),
+                       (F.col(fold) if fold else F.lit(-1)).cast("int").alias("_fold"),
+                       F.col(label).cast("double").alias("_y"), F.col(features).alias("_x"))
+    index = F.lit(0)
+    for i, g in enumerate(groups):
+        index = F.when(F.col("_grp") == g, F.lit(i)).otherwise(index)
+    parted = tagged.withColumn("_part", index * F.lit(n_shards) + F.col("_shard"))
+    return materialize(parted.repartitionByRange(len(groups) * n_shards, "_part")), groups, n_shards
+
+
+def average_arrays(parts, keys: list[str], arrays: list[str], weight: str = "rows",
+                   scalars: dict[str, str] | None = None) -> dict[tuple, dict]:
+    """Row-weighted element-wise means of array columns per key, reduced on the executors.
+
+    Each part's arrays are exploded by position and summed with map-side
+    partial aggregation, so the driver receives one small array per key
+    however many shards produced them.  ``scalars`` maps further columns to
+    the aggregate (``"max"``, ``"min"`` or ``"sum"``) that combines them over
+    the parts of a key.
+    """
+    scalars = scalars or {}
+    from pyspark.sql import functions as F2
+
+    cols = [F2.col(k) for k in keys]
+    exploded = parts.select(*cols, F2.col(weight).alias("_n"), *[F2.col(c) for c in scalars],
+                            F2.posexplode(F2.arrays_zip(*[F2.col(a) for a in arrays])).alias("_pos", "_v"))
+    sums = exploded.groupBy(*keys, "_pos").agg(
+        F2.sum("_n").alias("_n"), *[F2.sum(F2.col(f"_v.{a}") * F2.col("_n")).alias(a) for a in arrays],
+        *[getattr(F2, fn)(c).alias(c) for c, fn in scalars.items()])
+    merged = sums.groupBy(*keys).agg(
+        F2.max("_n").alias("_n"), *[F2.max(c).alias(c) for c in scalars],
+        F2.sort_array(F2.collect_list(F2.struct("_pos", *[F2.col(a) for a in arrays]))).alias("_vals"))
+    out = {}
+    for r in merged.collect():
+        total = r["_n"]
+        out[tuple(r[k] for k in keys)] = {a: np.asarray([v[a] for v in r["_vals"]]) / total if total else None
+                                          for a in arrays} | {"rows": total} | {c: r[c] for c in scalars}
+    return out
+
+
+def map_parts(data, fn, schema: str):
+    """Apply ``fn(part_rows) -> pandas.DataFrame`` to every part of a laid-out table.
+
+    Runs as ``mapInPandas`` over the partitions written by ``lay_out_shards``:
+    no shuffle, so each round reads the checkpoint in place and adaptive
+    execution has no exchange to merge.  A partition holds whole parts (range
+    partitioning never splits a value), at most a shard's worth of rows each.
+    """
+    import pandas as pd
+
+    def run(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        for _, part in rows.groupby("_part", sort=True):
+            yield fn(part.reset_index(drop=True))
+
+    return data.mapInPandas(run, schema)

@@ -15,16 +15,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to storage every executor can reach.  Only a
     local-mode session without the setting gets a fresh folder of its own.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tabspark-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabspark-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

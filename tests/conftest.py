@@ -1,13 +1,14 @@
 import math
 import os
 import sys
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from tabspark.session import checkpoint_root
+
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
@@ -19,9 +20,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tabspark-test-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    checkpoint_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
