@@ -3,8 +3,9 @@
 A shard is ``pmod(xxhash64(seed, key), n)``: it depends only on the row key,
 never on partitioning, and rows inside a shard are visited in key order, so
 a run is repeatable.  The shard count grows with the data so that one shard
-fits one task; with a single shard the distributed trainers reduce to the
-sequential algorithm.
+fits one task, and is at least the number of task slots so that all cores
+train; with a single shard the distributed trainers reduce to the sequential
+algorithm.
 """
 
 from __future__ import annotations
