@@ -1,0 +1,61 @@
+"""Shard layout, executor-side averaging, and the two perceptron strategies against a plain loop."""
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tabspark.operators import perceptron as P
+from tabspark.operators.sharding import average_arrays, lay_out_shards, map_parts
+
+
+def _plain_perceptron(x, y, train, rate, decay, epochs):
+    w, b = np.zeros(x.shape[1]), 0.0
+    for e in range(epochs):
+        eta = rate * math.exp(-decay * e)
+        for i in range(len(y)):
+            if train[i] and ((w @ x[i] + b) >= 0) != (y[i] > 0):
+                w, b = w + eta * y[i] * x[i], b + eta * y[i]
+    return w, b
+
+
+@pytest.mark.parametrize("strategy", ["row", "block"])
+def test_strategies_equal_the_plain_rule(strategy):
+    rng = np.random.default_rng(3)
+    n, d, m = 300, 5, 6
+    x = rng.normal(size=(n, d))
+    x[:10] = 0.0  # rows scoring exactly 0, which predict +1
+    y = np.where(x @ rng.normal(size=d) + rng.normal(size=n) > 0, 1.0, -1.0)
+    folds = rng.integers(0, m, n)
+    folds[folds == 2] = 3  # fold model 2 keeps every row
+    train = folds[:, None] != np.arange(m)[None, :]
+    fn = P._epochs_by_row if strategy == "row" else P._epochs_by_block
+    w, b, run, _, _ = fn(x, y, train, np.zeros((m, d)), np.zeros(m), np.ones(m, bool), 0.1, 0.01, 0, 6, False)
+    assert (run == 6).all()
+    for j in range(m):
+        wj, bj = _plain_perceptron(x, y, train[:, j], 0.1, 0.01, 6)
+        assert np.allclose(w[j], wj) and math.isclose(b[j], bj, abs_tol=1e-12)
+
+
+def test_layout_and_weighted_average(spark):
+    rows = [(k, "a" if k % 3 else "b", float(k), [float(k), 1.0]) for k in range(200)]
+    df = spark.createDataFrame(rows, "block_id long, grp string, y double, x array<double>")
+    data, groups, n_shards = lay_out_shards(df, 4, 0, "block_id", "grp", None, "y", "x")
+    assert groups == ["a", "b"] and n_shards == 4
+    placed = data.select("_part", F.spark_partition_id().alias("pid")).distinct().collect()
+    assert len({r["_part"] for r in placed}) == len(placed) == 2 * 4
+
+    def part_sums(pdf):
+        import pandas as pd
+
+        x = np.stack(pdf["_x"].to_numpy())
+        return pd.DataFrame({"_grp": [pdf["_grp"].iloc[0]], "m": [0], "v": [list(x.mean(axis=0))],
+                             "rows": [len(pdf)], "hi": [float(pdf["_y"].max())]})
+
+    out = average_arrays(map_parts(data, part_sums, "_grp string, m int, v array<double>, rows long, hi double"),
+                         ["_grp", "m"], ["v"], scalars={"hi": "max"})
+    for g in groups:
+        keys = [k for k, gg, _, _ in rows if gg == g]
+        assert np.allclose(out[(g, 0)]["v"], [np.mean(keys), 1.0])
+        assert out[(g, 0)]["rows"] == len(keys) and out[(g, 0)]["hi"] == max(keys)
