@@ -3,8 +3,7 @@
 A shard is ``pmod(xxhash64(seed, key), n)``: it depends only on the row key,
 never on partitioning, and rows inside a shard are visited in key order, so
 a run is repeatable.  The shard count grows with the data so that one shard
-fits one task, and is at least the number of task slots so that all cores
-train; with a single shard the distributed trainers reduce to the sequential
+fits one task, and is a multiple of the task slots so that all cores train; with a single shard the distributed trainers reduce to the sequential
 algorithm.
 """
 
@@ -43,8 +42,9 @@ def lay_out_shards(df, n_shards: int | None, seed: int, key: str, group: str | N
     """Training rows with ``_grp, _shard, _part, _key, _fold, _y, _x``, one part per partition.
 
     Returns ``(rows, groups, n_shards)``.  Without ``n_shards``, each group is
-    cut into shards of about ``ROWS_PER_SHARD`` rows, and into at least
-    enough shards that all groups together fill the cluster's task slots.
+    cut into shards of at most about ``ROWS_PER_SHARD`` rows, their number
+    rounded up to a multiple of the cluster's task slots so that every wave
+    of training tasks is full.
 
     ``_part`` numbers the (group, shard) pairs densely.  The rows are range
     partitioned on it with a fixed partition count: adaptive execution never
@@ -58,8 +58,8 @@ def lay_out_shards(df, n_shards: int | None, seed: int, key: str, group: str | N
     sizes = {r[0]: r[1] for r in df.groupBy(gcol.alias("_grp")).count().collect()}
     groups = sorted(sizes)
     if not n_shards:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(shard_count(max(sizes.values(), default=0)), math.ceil(slots / max(1, len(groups))))
+        slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
+        n_shards = slots * math.ceil(shard_count(max(sizes.values(), default=0)) / slots)
     tagged = df.select(gcol.alias("_grp"), shard_of(key, n_shards, seed).alias("_shard"), F.col(key).alias("_key"),
                        (F.col(fold) if fold else F.lit(-1)).cast("int").alias("_fold"),
                        F.col(label).cast("double").alias("_y"), F.col(features).alias("_x"))
