@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROWS_PER_SHARD = 10_000
+MIN_ROWS_PER_SHARD = 2_000
 
 
 def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
@@ -44,7 +45,8 @@ def lay_out_shards(df, n_shards: int | None, seed: int, key: str, group: str | N
     Returns ``(rows, groups, n_shards)``.  Without ``n_shards``, each group is
     cut into shards of at most about ``ROWS_PER_SHARD`` rows, their number
     rounded up to a multiple of the cluster's task slots so that every wave
-    of training tasks is full.
+    of training tasks is full, as long as shards keep ``MIN_ROWS_PER_SHARD``
+    rows: small inputs stay in one shard and train by the sequential rule.
 
     ``_part`` numbers the (group, shard) pairs densely.  The rows are range
     partitioned on it with a fixed partition count: adaptive execution never
@@ -58,8 +60,10 @@ def lay_out_shards(df, n_shards: int | None, seed: int, key: str, group: str | N
     sizes = {r[0]: r[1] for r in df.groupBy(gcol.alias("_grp")).count().collect()}
     groups = sorted(sizes)
     if not n_shards:
+        largest = max(sizes.values(), default=0)
         slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
-        n_shards = slots * math.ceil(shard_count(max(sizes.values(), default=0)) / slots)
+        base = shard_count(largest)
+        n_shards = min(slots * math.ceil(base / slots), max(base, largest // MIN_ROWS_PER_SHARD))
     tagged = df.select(gcol.alias("_grp"), shard_of(key, n_shards, seed).alias("_shard"), F.col(key).alias("_key"),
                        (F.col(fold) if fold else F.lit(-1)).cast("int").alias("_fold"),
                        F.col(label).cast("double").alias("_y"), F.col(features).alias("_x"))
