@@ -88,13 +88,13 @@ def validate_districts(districts: DataFrame) -> tuple[DataFrame, DataFrame]:
         "_row", F.monotonically_increasing_id())
     firsts = rows.groupBy(*S.DISTRICT_COLUMNS).agg(F.min("_row").alias("_row")).select(
         "_row", F.lit(True).alias("_first"))
-    judged = rows.join(firsts, "_row", "left").withColumn(
+    checked = rows.join(firsts, "_row", "left").withColumn(
         "reason",
         F.when(F.col("_first").isNull(), F.lit("duplicate_row"))
         .when(is_bad_category(F.col(S.CATEGORY)), F.lit("bad_category")),
     )
-    accepted = judged.filter(F.col("reason").isNull()).select(*S.DISTRICT_COLUMNS)
-    quarantine = judged.filter(F.col("reason").isNotNull()).select(
+    accepted = checked.filter(F.col("reason").isNull()).select(*S.DISTRICT_COLUMNS)
+    quarantine = checked.filter(F.col("reason").isNotNull()).select(
         S.KEY, S.CATEGORY, S.LOADED_AT, "reason")
     return accepted, quarantine
 
