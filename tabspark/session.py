@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,12 +30,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/tabspark/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused folder name under the checkpoint root for one run of a job.
+
+    The folder itself is made by whatever Spark writes there, on the file system the path names.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/tabspark/{job}/{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return it as read back from there.
+
+    Every later use reads the written rows, so a lost executor repeats nothing upstream, and
+    values that depend on how rows were dealt to tasks stay fixed.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,26 +58,19 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    This is what ``--py-files`` does at submit time: the package is zipped into
-    the shared checkpoint folder and added with ``addPyFile``.  Nothing is done
-    if the workers can already import it because it is installed there.
+    This is what ``--py-files`` does at submit time: the package is zipped into a temporary file
+    of the driver, and ``addPyFile`` sends that file to every executor.
     """
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    if "tabspark" in (spark.conf.get("spark.submit.pyFiles", "") or ""):
-        _SHIPPED.add(app)
+    if app in _SHIPPED or "tabspark" in (spark.conf.get("spark.submit.pyFiles", "") or ""):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = new_run_dir(spark, "pyfiles").removeprefix("file:")
-    zip_path = os.path.join(out_dir, "tabspark.zip")
+    zip_path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="tabspark-")), "tabspark.zip")
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("tabspark", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zip_path)
