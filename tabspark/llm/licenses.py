@@ -26,8 +26,7 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "you may not use this file except in compliance with the license": "apache-2",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu general public license version 2": "gpl-2",
+    "licensed under the gnu general public license": "gpl",
     "under the terms of the gnu general public license as published by the free software foundation": "gpl",
     "under the terms of the gnu lesser general public license": "lgpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2",
