@@ -2,15 +2,16 @@
 
 The distinct words of a batch are put end to end and indexed by a suffix array.  A binary search for
 every vocabulary piece gives the range of suffixes that begin with it, and so all places where it
-occurs.  These edges are sorted by word and rank, and then relaxed: in each round every word takes
-its best edge that joins two neighbouring symbols, which is how byte-pair pieces are merged, until
-no word has one left.
+occurs.  Text between two places that no edge spans is a stretch of its own.  Edges are sorted by
+stretch and rank, and then relaxed: in each round every stretch takes its best edge that joins two
+neighbouring symbols, which is how byte-pair pieces are merged, until none has one left.
 
 Words can be encoded one by one because no piece has a blank behind another character.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 #: Words whose ids a task remembers, and characters that are indexed at once.
 REMEMBERED, INDEXED_CHARS = 400_000, 1 << 20
+#: Stretches beyond this length would need too many rounds; a queue of edges takes them one by one.
+LONG_STRETCH = 256
 PREFIX = 3
 
 
@@ -118,50 +121,91 @@ class PieceTable:
         low[rows], high[rows] = (ends - counts)[back.reshape(-1)], ends[back.reshape(-1)]
         return inner[sort], low, high
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, as 32-bit integers."""
         text = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le", "replace"), np.uint32)
         sizes = np.array([len(w) for w in words])
+        # Each word is followed by a zero, which is in no piece.
         begins = np.cumsum(sizes + 1) - sizes - 1
         start, row = self.edges(text)
         end = start + self.sizes[row]
-        word = np.searchsorted(begins, start, "right") - 1
-        # Rows are in the order of merging, and of equal pieces the first in the word goes first.
-        order = np.lexsort((start, row, word))
-        start, end, row, word = start[order], end[order], row[order], word[order]
-        opens = np.ones(len(text) + 1, bool)
+        spans = np.zeros(len(text) + 1, np.int64)
+        np.add.at(spans, start + 1, 1)
+        np.add.at(spans, end, -1)
+        cuts = np.cumsum(spans) == 0
+        stretch = np.cumsum(cuts)[start]
+        # Rows are in the order of merging, and of equal pieces the first in the text goes first.
+        order = np.lexsort((start, row, stretch))
+        start, end, row, stretch = start[order], end[order], row[order], stretch[order]
+        following = np.arange(1, len(text) + 2)
         piece = np.full(len(text), -1, np.int64)
+        bounds = np.flatnonzero(cuts)
+        long = np.flatnonzero(np.diff(bounds) > LONG_STRETCH)
+        if len(long):
+            for i in long:
+                a, b = np.searchsorted(stretch, [i + 1, i + 2])
+                self._merge_queue(start[a:b], end[a:b], row[a:b], following, piece)
+            keep = ~np.isin(stretch, long + 1)
+            start, end, row, stretch = start[keep], end[keep], row[keep], stretch[keep]
         while len(start):
-            symbols = np.r_[0, np.cumsum(opens)]
-            fits = opens[start] & opens[end] & (symbols[end] - symbols[start] == 2)
-            best = np.flatnonzero(fits)
+            best = np.flatnonzero(following[following[start]] == end)
             if not len(best):
                 break
-            best = best[np.r_[True, word[best][1:] != word[best][:-1]]]
+            best = best[np.r_[True, stretch[best][1:] != stretch[best][:-1]]]
             a, b = start[best], end[best]
-            lengths = b - a - 1
-            inner = np.repeat(a + 1 - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            opens[inner] = False
+            middle = following[a]
+            following[a] = b
+            # A start that was merged away points nowhere, so that no edge fits there again.
+            following[middle] = len(text) + 1
             piece[a] = self.ids[row[best]]
-            # Words without a fitting edge are finished; so are edges whose ends were merged away.
-            live = np.zeros(len(words), bool)
-            live[word[best]] = True
-            keep = live[word] & opens[start] & opens[end]
+            live = np.zeros(len(bounds) + 1, bool)
+            live[stretch[best]] = True
+            keep = live[stretch] & (following[start] <= len(text))
             keep[best] = False
-            start, end, row, word = start[keep], end[keep], row[keep], word[keep]
-        alone = opens[:-1] & (np.r_[opens[1:-1], True] | (piece < 0))
+            start, end, row, stretch = start[keep], end[keep], row[keep], stretch[keep]
+        opens = np.r_[following[:len(text)] <= len(text), True]
+        alone = opens[:-1] & (piece < 0)
         points, back = np.unique(text[alone], return_inverse=True)
         known = np.array([self.single.get(chr(c), -1) for c in points])
         piece[alone] = known[back]
-        out = []
-        for a, n in zip(begins, sizes, strict=True):
-            ids = piece[a:a + n][opens[a:a + n]]
-            if (ids < 0).any():
-                at = np.flatnonzero(opens[a:a + n]) + a
-                ids = np.array([x for i, place in zip(ids, at, strict=True) for x in
-                                ([i] if i >= 0 else [self.raw[b] for b in chr(text[place]).encode("utf-8", "replace")])])
-            out.append(ids.astype(np.int32))
-        return out
+        kept = np.flatnonzero(opens[:-1] & (text != 0))
+        ids = piece[kept]
+        unknown = np.flatnonzero(ids < 0)
+        if len(unknown):
+            # Characters outside the vocabulary become their UTF-8 bytes.
+            raw = [[self.raw[b] for b in chr(text[kept[i]]).encode("utf-8", "replace")] for i in unknown]
+            times = np.ones(len(ids), np.int64)
+            times[unknown] = [len(x) for x in raw]
+            kept, ids = np.repeat(kept, times), np.repeat(ids, times)
+            ids[ids < 0] = np.concatenate(raw)
+        cut = np.searchsorted(kept, begins)
+        ids, ends = ids.astype(np.int32).tobytes(), np.r_[cut[1:], len(ids)]
+        return [ids[4 * a:4 * b] for a, b in zip(cut, ends, strict=True)]
+
+    def _merge_queue(self, start, end, row, following, piece):
+        """Merge one long stretch with a queue of its edges, best first."""
+        by_start: dict[int, list[tuple[int, int]]] = {}
+        by_end: dict[int, list[tuple[int, int]]] = {}
+        for a, b, r in zip(start.tolist(), end.tolist(), row.tolist(), strict=True):
+            by_start.setdefault(a, []).append((b, r))
+            by_end.setdefault(b, []).append((a, r))
+        nowhere = len(following)
+        queue = [(r, a, b) for a, b, r in zip(start.tolist(), end.tolist(), row.tolist(), strict=True) if b == a + 2]
+        heapq.heapify(queue)
+        while queue:
+            r, a, b = heapq.heappop(queue)
+            middle = int(following[a])
+            if middle >= nowhere or middle >= b or following[middle] != b:
+                continue
+            following[a], following[middle] = b, nowhere
+            piece[a] = self.ids[r]
+            # The new symbol may fit together with the one after it or the one before it.
+            for c, rank in by_start.get(a, ()):
+                if following[b] == c:
+                    heapq.heappush(queue, (rank, a, c))
+            for c, rank in by_end.get(b, ()):
+                if c < a and following[c] == a:
+                    heapq.heappush(queue, (rank, c, b))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the blank that encoding puts in front."""
@@ -204,7 +248,7 @@ def _encode_rows(path: str):
                     group.append(word)
                     size += len(word) + 1
                     if size >= INDEXED_CHARS or i == len(fresh) - 1:
-                        known.update(zip(group, (ids.tobytes() for ids in table.encode_words(group)), strict=True))
+                        known.update(zip(group, table.encode_words(group), strict=True))
                         group, size = [], 0
                 ids = [b"".join(map(known.__getitem__, text)) for text in texts]
                 ends = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
