@@ -4,14 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabspark.llm import exact_dedup, minhash, packing, passages, quality
 from tabspark.session import store, table_path
 
-STAGES = []
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``dropped``."""
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that don't read like trusted text of their language."""
+    return _without(docs, quality.judge_quality(docs, quality.trusted_documents(spark, data_dir)).where("NOT accepted"))
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group with equal texts."""
+    return _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return _without(docs, minhash.near_duplicates(docs).where("NOT kept"))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take out passages that stand in the corpus more than once."""
+    return passages.strip_repeats(docs)
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token sequences for training, piece by piece."""
+    return packing.packed_pieces(docs)
+
+
+STAGES = [
+    ("quality", keep_quality),
+    ("exact copies", drop_copies),
+    ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeated_passages),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"corpus_pipeline/{name}")
+        docs = store(stage(spark, docs, sf_dir), f"corpus_pipeline/{name.replace(' ', '_')}")
     return docs

@@ -140,7 +140,7 @@ def _clean_rows(length: int):
             kept = data[~gone].tobytes()
             ends = at - counted[at]
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_bytes": pa.array(np.diff(at)), "n_removed": pa.array(np.diff(counted[at])),
+                "row": batch.column("row"), "n_bytes": pa.array(np.diff(at)), "n_removed": pa.array(np.diff(counted[at])),
                 "n_spans": pa.array(np.diff(opened[at])),
                 "kept": pa.array([kept[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
     return rows
@@ -154,9 +154,26 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     all copies go, the first included.  Null texts are empty; a row that repeats another one is a copy
     of it.  Columns other than doc_id and text are ignored.
     """
+    return _cleaned(docs, ["doc_id"], min_bytes).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``docs`` with all its columns and the repeated passages gone from ``text``.
+
+    A character that loses some of its bytes goes altogether.  ``n_chars``, if there is one, follows.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
+    cleaned = _cleaned(docs, others, min_bytes).select("row.*", text.alias("text")).select(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in others else cleaned
+
+
+def _cleaned(docs: DataFrame, carried: list[str], min_bytes: int) -> DataFrame:
+    """The rest of every text, beside the columns ``carried`` as the struct ``row``."""
     ship_package(docs.sparkSession)
     # Equal rows have equal keys, and so their windows count as repeated.
-    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", F.struct(*carried).alias("row"))
+    fields = docs.schema["row"].dataType.simpleString()
     long = docs.where(F.octet_length("text") >= min_bytes).select("key", "text")
     segments = store(long.mapInArrow(_segment_rows(min_bytes), "key long, first int, size int, anchor long, whole long"), "passages/segments")
     different = store(segments.groupBy("anchor", "whole").agg(
@@ -172,8 +189,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         .mapInArrow(_window_rows(min_bytes), "key long, first int, size int"))
     runs = store(copied.select("key", "first", "size").union(edges).groupBy("key")
                  .agg(F.collect_list(F.struct("first", "size")).alias("runs")), "passages/runs")
-    return docs.join(runs, "key", "left").select("doc_id", "text", "runs").mapInArrow(
-        _clean_rows(min_bytes), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(runs, "key", "left").select("row", "text", "runs").mapInArrow(
+        _clean_rows(min_bytes), f"row {fields}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
