@@ -28,9 +28,11 @@ BLOCK_CHARS = 16 << 20
 STEP_CHARS = 2 << 20
 #: A text is rejected beyond this quantile of trusted texts of its language, and ``FENCE`` times the
 #: distance from their median to it.
-QUANTILE, FENCE = 0.95, 2.0
+QUANTILE, FENCE = 0.95, 3.0
 #: Few characters say little: each text is judged as if so many more, typical of its language, were in it.
 TYPICAL_CHARS = 60
+#: One in so many trusted documents is not counted but sets the limits: counted texts look too likely.
+HELD_BACK = 5
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -186,9 +188,11 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     and where there is no perplexity or no trusted text of its language to judge by.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    scored = store(perplexities(docs, docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi")), "quality/scores")
+    held_back = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0
+    counted = docs.select("doc_id", "text").join(trusted_ids.where(~held_back), "doc_id", "left_semi")
+    scored = store(perplexities(docs, counted), "quality/scores")
     middle, high = (F.percentile_approx("perplexity", F.lit(q), F.lit(10_000)) for q in (0.5, quantile))
-    limits = (scored.join(trusted_ids, "doc_id", "left_semi").groupBy(F.coalesce("lang", F.lit("")).alias("of"))
+    limits = (scored.join(trusted_ids.where(held_back), "doc_id", "left_semi").groupBy(F.coalesce("lang", F.lit("")).alias("of"))
               .agg(middle.alias("typical"), (high + fence * (high - middle)).alias("limit")))
     limits = store(limits, "quality/limits")
     bits = F.col("n_scored") * F.log("perplexity") + TYPICAL_CHARS * F.log("typical")
