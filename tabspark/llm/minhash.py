@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabspark.llm.components import connected_components
 from tabspark.llm.texts import PartHashes, mixed, slices
-from tabspark.session import ship_package, store, table_path
+from tabspark.session import discard, ship_package, store, table_path
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PCT = 75
@@ -167,6 +167,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_pct
     parts = store(connected_components(links), "minhash/components")
     whole = store(classes.join(parts.withColumnRenamed("id", "a"), "a", "left")
                   .select(*same, F.coalesce("component_id", "a").alias("component_id")), "minhash/outcome")
+    discard(classes, ends, buckets, sets, parts)
     return signed.drop("bands").join(whole, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm.texts import PartHashes, slices
-from tabspark.session import ship_package, store, table_path
+from tabspark.session import discard, ship_package, store, table_path
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 24
@@ -174,22 +174,24 @@ def _cleaned(docs: DataFrame, carried: list[str], min_bytes: int) -> DataFrame:
     # Equal rows have equal keys, and so their windows count as repeated.
     docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", F.struct(*carried).alias("row"))
     fields = docs.schema["row"].dataType.simpleString()
-    long = docs.where(F.octet_length("text") >= min_bytes).select("key", "text")
-    segments = store(long.mapInArrow(_segment_rows(min_bytes), "key long, first int, size int, anchor long, whole long"), "passages/segments")
+    segments = store(docs.select("key", "text").mapInArrow(
+        _segment_rows(min_bytes), "key long, first int, size int, anchor long, whole long"), "passages/segments")
     different = store(segments.groupBy("anchor", "whole").agg(
         F.count("*").alias("times"), F.min(F.struct("key", "first", "size")).alias("one")), "passages/different")
     shared = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    copied = segments.join(store(different.where("times > 1").select("whole"), "passages/copied"), "whole", "left_semi")
-    compared = (different.join(store(shared, "passages/anchors"), "anchor", "left_semi")
-                .select("one.*", "anchor", (F.col("times") == 1).alias("open")))
-    wanted = compared.groupBy("key").agg(F.collect_list(F.struct("first", "size", "anchor", "open")).alias("wanted"))
-    edges = (long.join(wanted, "key").mapInArrow(
+    copies, anchors = store(different.where("times > 1").select("whole"), "passages/copies"), store(shared, "passages/anchors")
+    copied = store(segments.join(copies, "whole", "left_semi").select("key", "first", "size"), "passages/copied")
+    wanted = store(different.join(anchors, "anchor", "left_semi")
+                   .select("one.*", "anchor", (F.col("times") == 1).alias("open"))
+                   .groupBy("key").agg(F.collect_list(F.struct("first", "size", "anchor", "open")).alias("wanted")), "passages/wanted")
+    discard(segments, different, copies, anchors)
+    # Both joins below take the same columns of docs, so that Spark shuffles the texts once for both.
+    edges = (docs.join(wanted, "key").select("key", "text", "row", "wanted").mapInArrow(
         _cut_rows(min_bytes), "anchor long, key long, first int, size int, open boolean, part binary")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_window_rows(min_bytes), "key long, first int, size int"))
-    runs = store(copied.select("key", "first", "size").union(edges).groupBy("key")
-                 .agg(F.collect_list(F.struct("first", "size")).alias("runs")), "passages/runs")
-    return docs.join(runs, "key", "left").select("row", "text", "runs").mapInArrow(
+    runs = copied.union(edges).groupBy("key").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
+    return docs.join(runs, "key", "left").select("key", "text", "row", "runs").mapInArrow(
         _clean_rows(min_bytes), f"row {fields}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

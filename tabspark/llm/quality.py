@@ -1,9 +1,9 @@
 """Quality classifier: perplexity under an interpolated modified Kneser-Ney model of characters.
 
-The model is counted over all trusted text.  Counts, discounts and back-off weights stay in Spark
-tables.  To score documents, each block of texts asks for the n-grams that occur in it; the tables
-are joined to those requests, and the answers go back to the block.  No task ever needs the whole
-model, and a block's answers are bounded by its own length.
+The model is counted over all trusted text.  Counts, discounts and back-off weights are Spark tables;
+joining them to the n-grams that occur in the documents gives one table of chances.  That table is
+cut into shards of bounded size, and each shard is broadcast and summed over the documents in turn,
+so texts stay where they are read and no task ever holds more than one shard.
 
 An n-gram of up to five characters is one integer, twelve bits for each character.  Characters
 beyond the first 4,096 code points share numbers there.
@@ -12,19 +12,21 @@ beyond the first 4,096 code points share numbers there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.session import ship_package, store, table_path
+from tabspark.session import discard, ship_package, store, table_path
 
 ORDER = 5
 CHAR_BITS = 12
-BLOCK_CHARS = 16 << 20
+#: N-grams in a shard, at twelve bytes each.
+SHARD_GRAMS = 8_000_000
 STEP_CHARS = 2 << 20
 #: A text is rejected beyond this quantile of trusted texts of its language, and ``FENCE`` times the
 #: distance from their median to it.
@@ -74,53 +76,23 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"gram": pa.array(grams), "n": pa.array(times)})
 
 
-def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts in blocks: one row each, with the distinct n-grams in it and its rows, compressed."""
-    task, number, waiting, size = TaskContext.get().partitionId(), 0, [], 0
-
-    def block() -> pa.RecordBatch:
-        rows = pa.Table.from_batches(waiting).combine_chunks()
-        texts = rows.column("text").to_pylist()
-        asked = [np.unique(_grams(texts[low:high])[0]) for low, high in _steps(texts)]
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_table(rows)
-        grams = np.unique(np.concatenate(asked))
-        return pa.record_batch({"block": pa.array([(task << 32) + number]), "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                                "grams": pa.ListArray.from_arrays(pa.array([0, len(grams)], pa.int32()), pa.array(grams))})
-
-    for batch in batches:
-        batch = batch.set_column(1, "text", pc.fill_null(batch.column("text"), ""))
-        for low in range(0, len(batch), 200):
-            part = batch.slice(low, 200)
-            waiting.append(part)
-            size += pc.sum(pc.utf8_length(part.column("text"))).as_py()
-            if size >= BLOCK_CHARS:
-                yield block()
-                number, waiting, size = number + 1, [], 0
-    if waiting:
-        yield block()
-
-
-def _score_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(len(batch)):
-            rows = pa.ipc.open_stream(batch.column("rows")[i].as_py()).read_all()
-            answers = batch.column("answers")[i].values
-            grams = answers.field("gram").to_numpy()
-            order = np.argsort(grams)
-            grams, chances = grams[order], answers.field("log2").to_numpy()[order]
-            texts, bits, n = rows.column("text").to_pylist(), [], []
+def _score_rows(shard: Broadcast):
+    """Each text's summed log2 chances of the n-grams that are in ``shard``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, chances = shard.value
+        for batch in batches:
+            texts = pc.fill_null(batch.column("text"), "").to_pylist()
             for low, high in _steps(texts):
                 seen, counts = _grams(texts[low:high])
-                summed = np.r_[0.0, np.cumsum(chances[np.searchsorted(grams, seen)], dtype=np.float64)] if len(seen) else np.zeros(1)
+                summed = np.zeros(len(seen) + 1)
+                if len(seen) and len(grams):
+                    at = np.minimum(np.searchsorted(grams, seen), len(grams) - 1)
+                    np.cumsum(np.where(grams[at] == seen, chances[at], 0), dtype=np.float64, out=summed[1:])
                 ends = np.cumsum(counts)
-                n.append(counts)
-                bits.append((summed[ends - counts] - summed[ends]) / np.maximum(counts, 1))
-            bits = np.concatenate(bits)
-            yield pa.record_batch({"doc_id": rows.column("doc_id").combine_chunks(), "lang": rows.column("lang").combine_chunks(),
-                                   "n_scored": pa.array(np.concatenate(n)),
-                                   "perplexity": pa.array(np.exp2(bits), mask=np.array([len(t) < ORDER for t in texts]))})
+                part = batch.slice(low, high - low)
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "lang": part.column("lang"), "key": part.column("key"),
+                                       "n_scored": pa.array(counts), "log2": pa.array(summed[ends] - summed[ends - counts])})
+    return rows
 
 
 def _low(gram: Column, chars: int) -> Column:
@@ -134,6 +106,7 @@ class KneserNey:
     """
 
     def __init__(self, counts: DataFrame):
+        self.stored: list[DataFrame] = []
         self.seen: dict[int, DataFrame] = {}
         self.contexts: dict[int, DataFrame] = {}
         for order in range(ORDER, 0, -1):
@@ -147,10 +120,14 @@ class KneserNey:
             context = F.shiftright("gram", CHAR_BITS)
             totals = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), (F.sum(held) / F.sum("n")).alias("left"))
             self.contexts[order] = store(totals, f"quality/contexts_{order}")
+            self.stored += [counts, self.contexts[order]]
             self.seen[order] = counts.select("gram", (F.col("n") - held).alias("kept"))
             if order > 1:
                 counts = counts.groupBy(_low(F.col("gram"), order - 1).alias("gram")).agg(F.count("*").alias("n"))
 
+    def discard(self) -> None:
+        discard(*self.stored)
+
     def log2(self, grams: DataFrame) -> DataFrame:
         """``grams`` (gram) with ``log2``, the chance of its last character after the others."""
         chance = F.lit(2.0 ** -CHAR_BITS)
@@ -167,17 +144,31 @@ class KneserNey:
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Perplexity per character of every document under a model of all ``trusted`` texts (text).
 
-    Returns ``doc_id``, ``lang``, ``n_scored`` (characters judged) and ``perplexity``, null for null texts and those under five
-    characters.  Each row is scored for itself; columns other than doc_id, text and lang are ignored.
+    Returns ``doc_id``, ``lang``, ``n_scored`` (characters judged) and ``perplexity``, null for null
+    texts and those under five characters.  Rows that are equal in doc_id, text and lang give one row;
+    other columns are ignored.
     """
-    ship_package(docs.sparkSession)
-    model = KneserNey(trusted.select("text").mapInArrow(_count_rows, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    blocks = store(docs.select("doc_id", "text", "lang").mapInArrow(_block_rows, "block long, rows binary, grams array<long>"), "quality/blocks")
-    asked = blocks.select("block", F.explode("grams").alias("gram"))
-    known = store(model.log2(asked.select("gram").distinct()), "quality/answers")
-    answers = asked.join(known, "gram").groupBy("block").agg(F.collect_list(F.struct("gram", "log2")).alias("answers"))
-    return (blocks.select("block", "rows").join(answers, "block", "left").select("rows", F.coalesce("answers", F.array().cast(
-        "array<struct<gram:long,log2:float>>")).alias("answers")).mapInArrow(_score_rows, "doc_id long, lang string, n_scored long, perplexity double"))
+    spark = docs.sparkSession
+    ship_package(spark)
+
+    def counted(texts: DataFrame) -> DataFrame:
+        return texts.select("text").mapInArrow(_count_rows, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+    model = KneserNey(counted(trusted))
+    known = store(model.log2(counted(docs).select("gram")), "quality/chances")
+    model.discard()
+    shards = known.count() // SHARD_GRAMS + 1
+    docs = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("key"))
+    sums = []
+    for i in range(shards):
+        table = known.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == i).toArrow().sort_by("gram")
+        shard = spark.sparkContext.broadcast((table.column("gram").to_numpy(), table.column("log2").to_numpy()))
+        sums.append(docs.mapInArrow(_score_rows(shard), "doc_id long, lang string, key long, n_scored long, log2 double"))
+    discard(known)
+    # Copies of a row are summed as often as it occurs, so the mean over all of them is its own.
+    bits = -shards * F.sum("log2") / F.count("*")
+    return reduce(DataFrame.union, sums).groupBy("doc_id", "lang", "key", "n_scored").agg(bits.alias("bits")).select(
+        "doc_id", "lang", "n_scored", F.when(F.col("n_scored") > 0, F.exp(F.log(F.lit(2.0)) * F.col("bits") / F.col("n_scored"))).alias("perplexity"))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, fence: float = FENCE) -> DataFrame:
