@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ MIN_SIMILARITY_PCT = 75
 #: 32 bands of 4 places: two sets with similarity 0.75 miss each other in all bands in 5 of a million cases.
 BANDS, BAND_PLACES = 32, 4
 
+#: Shingles on each side of a tile.
+TILE_SHINGLES = 1_000_000
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BLANK = np.zeros(256, bool)
@@ -134,8 +138,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_pct
     doc_id.  Rows that repeat a doc_id share its component.  Other columns are ignored.
 
     Documents with equal sets go through the search once.  In each bucket of documents that agree in
-    a band, all are compared with the smallest, then with the largest; only documents of a bucket
-    that are still in different components after that are compared with each other.
+    a band, all are compared with the smallest, then with the largest.  Documents of a bucket that are
+    still in different components after that are compared with each other, tile by tile.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -161,9 +165,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_pct
         links = store(links.union(_confirmed(pairs, sets, min_pct)), "minhash/links")
         parts = store(connected_components(links), "minhash/components")
         reached = _still_apart(buckets, parts)
-    other = reached.select("bucket", F.col("a").alias("b"), F.col("component_id").alias("other_id"))
-    rest = reached.join(other, "bucket").where("component_id < other_id").select("a", "b").distinct()
-    links = links.union(_confirmed(rest, sets, min_pct))
+    links = links.union(_links_across(reached, sets, min_pct))
     parts = store(connected_components(links), "minhash/components")
     whole = store(classes.join(parts.withColumnRenamed("id", "a"), "a", "left")
                   .select(*same, F.coalesce("component_id", "a").alias("component_id")), "minhash/outcome")
@@ -173,6 +175,53 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_pct
         F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _links_across(reached: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
+    """Links between documents in different components, for members of buckets that hold several.
+
+    Buckets that share documents form a cluster.  Its largest component needs no comparisons inside,
+    so all others' documents are compared with the whole cluster.  Both sides are dealt to tiles of
+    bounded size, and a tile returns one link for each document and component, not all pairs.
+    """
+    clusters = connected_components(reached.select("a", F.col("low").alias("b")))
+    apart = store(reached.select("a", "component_id").distinct()
+                  .join(clusters.select(F.col("id").alias("a"), F.col("component_id").alias("cluster")), "a")
+                  .join(sets.select(F.col("doc_id").alias("a"), F.size("shingles").alias("n")), "a"), "minhash/clusters")
+    parts = apart.groupBy("cluster", "component_id").agg(F.sum("n").alias("n"))
+    sizes = store(parts.groupBy("cluster").agg(F.max_by("component_id", F.struct("n", "component_id")).alias("main"),
+                                               F.sum("n").alias("total"), F.max("n").alias("largest")), "minhash/cluster_sizes")
+    rows = apart.join(sizes.select("cluster", "main", F.ceil((F.col("total") - F.col("largest")) / TILE_SHINGLES).alias("down"),
+                                   F.ceil(F.col("total") / TILE_SHINGLES).alias("across")), "cluster").where("down > 0")
+    mine = F.xxhash64("a")
+    asking = rows.where("component_id != main").select(
+        "cluster", "a", "component_id", F.lit(True).alias("asks"), F.pmod(mine, "down").alias("i"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("across") - 1)).alias("j"))
+    asked = rows.select("cluster", "a", "component_id", F.lit(False).alias("asks"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("down") - 1)).alias("i"), F.pmod(mine, "across").alias("j"))
+    return (asking.union(asked).join(sets.withColumnRenamed("doc_id", "a"), "a").groupBy("cluster", "i", "j")
+            .applyInPandas(lambda tile: _tile_links(tile, min_pct), "a long, b long"))
+
+
+def _tile_links(tile: pd.DataFrame, min_pct: int) -> pd.DataFrame:
+    """For each asking document, one similar document of every other component in the tile."""
+    asked, asking = tile[~tile.asks], tile[tile.asks]
+    sizes = np.array([len(s) for s in asked.shingles], np.int64)
+    owner = np.repeat(np.arange(len(asked)), sizes)
+    values = np.concatenate([*asked.shingles, np.zeros(0, np.int64)]).astype(np.int64)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    ids, parts = asked.a.to_numpy(), asked.component_id.to_numpy()
+    links = []
+    for a, part, own in zip(asking.a, asking.component_id, asking.shingles, strict=True):
+        low, high = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+        counts = high - low
+        at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        both = np.bincount(owner[at], minlength=len(asked))
+        similar = np.flatnonzero((100 * both >= min_pct * (sizes + len(own) - both)) & (parts != part))
+        _, first = np.unique(parts[similar], return_index=True)
+        links += [(a, b) for b in ids[similar[first]]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def _still_apart(buckets: DataFrame, parts: DataFrame) -> DataFrame:
     """The members of buckets that still hold more than one component."""
     now = store(buckets.join(parts.withColumnRenamed("id", "a"), "a", "left")
