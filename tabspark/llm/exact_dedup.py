@@ -38,8 +38,8 @@ def _bucket(item: Column, bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(item), 64 - bits) if bits < 64 else F.xxhash64(item)
 
 
-def _named(rows: DataFrame, items: Column, bits: int) -> DataFrame:
-    """``rows`` (with a unique ``row``) with the names of its array ``items`` in ``names``."""
+def _named(rows: DataFrame, carried: list[str], items: Column, bits: int) -> DataFrame:
+    """The columns ``carried`` of ``rows``, which tell rows apart, and the names of ``items`` in ``names``."""
     flat = rows.select(F.explode(items).alias("item")).select(
         _bucket(F.col("item"), bits).alias("bucket"), "item")
     shared = (flat.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"))
@@ -47,16 +47,16 @@ def _named(rows: DataFrame, items: Column, bits: int) -> DataFrame:
     shared = store(shared, "exact_dedup/shared_buckets")
     first = F.transform(items, lambda x: F.struct(_bucket(x, bits).alias("bucket"), F.lit(0).alias("rank")))
     if shared.isEmpty():
-        return rows.withColumn("names", first)
+        return rows.select(*carried, first.alias("names"))
     ranks = (flat.join(shared, "bucket", "left_semi").distinct()
              .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("item")) - 1))
-    names = (rows.select("row", F.posexplode(items).alias("at", "item"))
+    names = (rows.select(*carried, F.posexplode(items).alias("at", "item"))
              .withColumn("bucket", _bucket(F.col("item"), bits))
              .join(ranks, ["bucket", "item"], "left")
-             .groupBy("row")
+             .groupBy(*carried)
              .agg(F.sort_array(F.collect_list(F.struct(
                  "at", F.struct("bucket", F.coalesce("rank", F.lit(0)).alias("rank")).alias("name")))).alias("names")))
-    return rows.drop("names").join(names.withColumn("names", F.col("names.name")), "row")
+    return names.withColumn("names", F.col("names.name"))
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket_bits: int = BUCKET_BITS) -> DataFrame:
@@ -67,15 +67,16 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket_bits
     """
     text = normalised(F.col("text"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
-    named = _named(rows, _blocks(F.col("text"), block_bytes), bucket_bits)
-    level = store(named.select("row", "doc_id", F.sha2("text", 256).alias("text_sha256"),
-                               F.size("names").alias("blocks"), "names"), "exact_dedup/names")
+    rows = rows.withColumn("text_sha256", F.sha2("text", 256))
+    carried = ["row", "doc_id", "text_sha256"]
+    named = _named(rows, carried, _blocks(F.col("text"), block_bytes), bucket_bits)
+    level = store(named.withColumn("blocks", F.size("names")), "exact_dedup/names")
     longest = level.agg(F.max("blocks")).first()[0] or 1
     while longest > 1:
         half = F.floor((F.size("names") - 1) / 2).cast("int")
         pairs = F.transform(F.sequence(F.lit(0), half), lambda i: F.struct(
             F.get("names", 2 * i).alias("left"), F.get("names", 2 * i + 1).alias("right")))
-        level = store(_named(level, pairs, bucket_bits), "exact_dedup/names")
+        level = store(_named(level, [*carried, "blocks"], pairs, bucket_bits), "exact_dedup/names")
         longest = (longest + 1) // 2
     return level.select("doc_id", F.struct("blocks", F.get("names", F.lit(0)).alias("name")).alias("identity"),
                         "text_sha256")
