@@ -149,7 +149,8 @@ def cv_kernel_least_squares(spark: SparkSession, data_dir: str, n_components: in
     scores, target_fit = _kernel_scores(spark, data_dir, n_components)
     binned, _ = FO.quantile_bins(scores, "label", bins)
     folded = materialize(FO.quantile_folds(binned, "bin", k, seed))
-    width = n_components
+    # Data with few distinct rows have fewer components than asked for.
+    width = folded.select(F.size("components")).first()[0]
     cols = [F.col("components")[i].alias(f"c{i}") for i in range(width)]
     start = time.time()
     wide = folded.select("fold", "label", *cols)
@@ -234,12 +235,12 @@ def trial_id(search_id: int, tag: str, seed: int, k: int, params: dict) -> str:
     return hashlib.sha256(blob.encode()).hexdigest()[:16]
 
 
-def run_search_batch(spark: SparkSession, data_dir: str, log_table: str, max_runs: int = 1) -> DataFrame:
-    """Run the next pending trials of each search and append them to ``log_table``.
+def run_search_batch(spark: SparkSession, data_dir: str, log_table: str, max_runs: int | None = None) -> DataFrame:
+    """Run all pending trials of each search and append them to ``log_table``.
 
     Trials that differ only in their epoch count share one training run that
     is scored at each count, since the rate schedule does not depend on the
-    run length.  ``max_runs`` bounds the shared runs per call; calling again
+    run length.  ``max_runs`` can bound the shared runs per call; calling again
     resumes with the trials still pending, and no logged trial is repeated.
     """
     specs = read_table(spark, data_dir, "search_specs")
@@ -248,7 +249,7 @@ def run_search_batch(spark: SparkSession, data_dir: str, log_table: str, max_run
         specs.select("search_id", "dataset_tag", "seed", "n_folds"), "search_id")
     groups = (pending.groupBy("search_id", "dataset_tag", "seed", "n_folds", "scaler", "lr", "decay", "momentum", "arch")
               .agg(F.min("trial_idx").alias("first"), F.collect_list(F.struct("trial_idx", "epochs")).alias("todo"))
-              .orderBy("search_id", "first").limit(max_runs).collect())
+              .orderBy("search_id", "first").collect())[:max_runs]
     results = []
     for g in groups:
         k = int(g["n_folds"])
@@ -284,8 +285,8 @@ def run_search_batch(spark: SparkSession, data_dir: str, log_table: str, max_run
     return new
 
 
-def grid_search_mlp(spark: SparkSession, data_dir: str, log_table: str | None = None, max_runs: int = 1) -> DataFrame:
-    """Advance each checkpointed grid search by one shared run; return the trials it logged.
+def grid_search_mlp(spark: SparkSession, data_dir: str, log_table: str | None = None, max_runs: int | None = None) -> DataFrame:
+    """Finish each checkpointed grid search; return the trials that this logged.
 
     Without ``log_table`` a log for this run is started from the stored trial log.
     """

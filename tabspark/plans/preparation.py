@@ -11,11 +11,11 @@ from tabspark.operators import datasets as D
 from tabspark.operators import folds as FO
 from tabspark.operators.scaling import SCALER_FIT_DDL, fit_scalers, scaler_fit_frame, stored_fits
 from tabspark.plans.common import current
-from tabspark.session import materialize, new_run_dir
+from tabspark.session import discard, materialize, new_run_dir, store
 from tabspark.sources import districts as SD
 from tabspark.sources.tables import read_district_csv, read_feature_columns, read_table, write_csv
 
-AS_OF = "2026-01-01 00:00:00"
+AS_OF = "2026-01-01 00:00:00+00:00"
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +121,12 @@ def clean_districts(spark: SparkSession, data_dir: str, out: str | None = None)
     """
     out = out or new_run_dir(spark, "clean_districts")
     cleaned, report = C.clean_districts(current(spark, data_dir))
-    cleaned.write.mode("overwrite").parquet(f"{out}/cleaned")
-    written = spark.read.parquet(f"{out}/cleaned")
+    checked = store(cleaned, "clean_districts")
+    C.check_complete(checked)
+    checked.write.mode("overwrite").parquet(f"{out}/cleaned")
+    discard(checked)
     report.write.mode("overwrite").parquet(f"{out}/missing_report")
-    C.check_complete(written)
-    return written
+    return spark.read.parquet(f"{out}/cleaned")
 
 
 def incomplete_rows_count(spark: SparkSession, data_dir: str) -> DataFrame:

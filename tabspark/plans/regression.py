@@ -13,13 +13,21 @@ from tabspark.operators.folds import quantile_bins, quantile_folds
 from tabspark.operators.linear import cv_fold_errors, leave_one_out_models, r_factors, least_squares
 from tabspark.operators.scaling import fit_scalers
 from tabspark.plans.common import cleaned
+from tabspark.session import new_run_dir
 
 
-def prepare_regression_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(scaler, block_id, features, label)`` for each of the three scalers."""
+def prepare_regression_dataset(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """``(scaler, block_id, features, label)`` for each of the three scalers.
+
+    The scalers' parameters for the target go to ``target_scaler`` in the folder ``out``, so that
+    predictions can be turned back into dollars.
+    """
+    out_dir = out or new_run_dir(spark, "prepare_regression_dataset")
     base = cleaned(spark, data_dir).select(S.KEY, *S.NUMERIC)
-    parts = [df.select(F.lit(k).alias("scaler"), S.KEY, "features", "label")
-             for k, (df, _) in prepare_regression(base).items()]
+    prepared = prepare_regression(base)
+    kept = [(k, float(fit.center(S.TARGET)), float(fit.scale(S.TARGET))) for k, (_, fit) in prepared.items()]
+    spark.createDataFrame(kept, "scaler string, center double, scale double").write.mode("overwrite").parquet(f"{out_dir}/target_scaler")
+    parts = [df.select(F.lit(k).alias("scaler"), S.KEY, "features", "label") for k, (df, _) in prepared.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

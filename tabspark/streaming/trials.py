@@ -15,8 +15,8 @@ BEST_DDL = ("search_id bigint, trial_idx bigint, trial_id string, scaler string,
             "momentum double, arch array<int>, epochs int, n_folds int, test_mse double, test_mae double")
 
 
-def trial_stream(spark: SparkSession, folder: str, pattern: str = "search_trials*.parquet") -> DataFrame:
-    return spark.readStream.schema(TRIAL_DDL).option("pathGlobFilter", pattern).parquet(folder)
+def trial_stream(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
+    return spark.readStream.schema(TRIAL_DDL).option("pathGlobFilter", pattern).parquet(path)
 
 
 def latest_trials_stream(stream: DataFrame) -> DataFrame:
