@@ -391,8 +391,8 @@ WHERE w.op IS NULL OR w.op <> 'delete'"""
 
 
 APPLY_DISTRICT_REVISIONS_SQL = _merge_sql("", "")
-DISTRICTS_AS_OF_SQL = _merge_sql(f"WHERE loaded_at <= TIMESTAMPTZ '{AS_OF}+00'",
-                                 f"WHERE received_at <= TIMESTAMPTZ '{AS_OF}+00'")
+DISTRICTS_AS_OF_SQL = _merge_sql(f"WHERE loaded_at <= TIMESTAMPTZ '{AS_OF}'",
+                                 f"WHERE received_at <= TIMESTAMPTZ '{AS_OF}'")
 INCOMPLETE_ROWS_COUNT_SQL = f"""
 WITH cur AS ({CURRENT_DISTRICTS_SQL}), cl AS ({CLEANED_DISTRICTS_SQL})
 SELECT 'raw' AS stage, count(*) AS n_rows,
