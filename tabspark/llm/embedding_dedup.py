@@ -108,7 +108,8 @@ def _candidates(codes: DataFrame) -> DataFrame:
     found_before = earlier[0]
     for one in earlier[1:]:
         found_before = found_before | one
-    return stored.join(asked, ["label", "size", "table", "part"]).where((F.col("a") < F.col("b")) & ~found_before).select("a", "b")
+    # Spark takes the size of the codes for that of the rows made from them, and might broadcast those.
+    return stored.join(asked.hint("merge"), ["label", "size", "table", "part"]).where((F.col("a") < F.col("b")) & ~found_before).select("a", "b")
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, learn_rows: int = LEARN_ROWS) -> DataFrame:
