@@ -6,8 +6,9 @@ have equal anchors at equal distances, so neighbouring windows with one anchor f
 only segments that share an anchor can share windows.
 
 Segments that are equal as a whole are repeats from end to end.  What is left are the edges of
-repeated passages: there, one copy of each different segment goes to the shard of its anchor, where
-windows are compared one by one.
+repeated passages: there, one copy of each different segment goes to the task of its anchor.  Shards
+of segments are sorted by their suffixes, and the Burrows-Wheeler transforms of shards that share an
+anchor are merged, which gives the repeated windows byte for byte (see ``suffixes``).
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.llm.suffixes import repeated_places
 from tabspark.llm.texts import PartHashes, slices
 from tabspark.session import discard, ship_package, store, table_path
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 24
-#: Bytes of segments whose windows are compared at once, beyond which the next anchor starts anew.
-SHARD_BYTES = 16 << 20
+#: Bytes of segments that are sorted at once.
+SHARD_BYTES = 1 << 20
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -85,36 +87,45 @@ def _cut_rows(length: int):
     return rows
 
 
-def _window_rows(length: int):
+def _window_rows(length: int, shard_bytes: int):
     """Repeated windows of open segments; the segments come sorted by anchor."""
-    def compare(shard: pa.Table) -> pa.RecordBatch:
-        parts = shard.column("part").combine_chunks().cast(pa.large_binary())
+    def compare(segments: pa.Table) -> pa.RecordBatch:
+        parts = segments.column("part").cast(pa.large_binary()).combine_chunks()
         parts = parts.chunk(0) if isinstance(parts, pa.ChunkedArray) else parts
-        ends = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset:][:len(parts) + 1]
-        data = np.frombuffer(parts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
-        size = shard.column("size").to_numpy().astype(np.int64)
-        begin = np.cumsum(size) - size
-        owner = np.repeat(np.arange(len(size)), size)
-        place = np.arange(size.sum()) - begin[owner]
-        start = ends[:-1][owner] - ends[0] + place
-        _, back, times = np.unique(PartHashes(data).of(start, start + length), return_inverse=True, return_counts=True)
-        again = (times[back] > 1) & shard.column("open").to_numpy(zero_copy_only=False)[owner]
-        first = np.flatnonzero(again & np.r_[True, ~again[:-1] | (owner[1:] != owner[:-1])])
-        last = np.flatnonzero(again & np.r_[~again[1:] | (owner[1:] != owner[:-1]), True])
-        return pa.record_batch({"key": shard.column("key").combine_chunks().take(pa.array(owner[first])),
-                                "first": pa.array((shard.column("first").to_numpy()[owner[first]] + place[first]).astype(np.int32)),
-                                "size": pa.array((last - first + 1).astype(np.int32))})
+        at = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset:][:len(parts) + 1]
+        data, at = np.frombuffer(parts.buffers()[2], np.uint8)[at[0]:at[-1]], at - at[0]
+        # No window starts in the last bytes of a part.
+        starts = np.ones(len(data), bool)
+        starts[(at[1:, None] - np.arange(1, length)).ravel()] = False
+        again = np.zeros(len(data), bool)
+        # Only segments with one anchor can share windows: shards hold whole anchors, and only the shards of a
+        # larger anchor are merged.
+        anchor = segments.column("anchor").to_numpy()
+        new = np.r_[True, anchor[1:] != anchor[:-1]]
+        group = at[np.flatnonzero(new)][np.cumsum(new) - 1] // shard_bytes
+        cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            shards = np.array_split(np.arange(a, b), max(1, min(b - a, (at[b] - at[a]) // shard_bytes)))
+            again[at[a]:at[b]] = repeated_places([data[at[s[0]]:at[s[-1] + 1]] for s in shards], starts[at[a]:at[b]], length)
+        again &= np.repeat(segments.column("open").to_numpy(), np.diff(at))
+        edge = np.diff(np.r_[False, again, False].astype(np.int8))
+        first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+        owner = np.searchsorted(at, first, "right") - 1
+        return pa.record_batch({"key": segments.column("key").combine_chunks().take(pa.array(owner)),
+                                "first": pa.array((segments.column("first").to_numpy()[owner] + first - at[owner]).astype(np.int32)),
+                                "size": pa.array((last - first).astype(np.int32))})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
-        size = 0
+        size, last = 0, None
         for batch in batches:
             anchor = batch.column("anchor").to_numpy()
             # Everything before the last change of anchor is complete.
-            change = np.flatnonzero(anchor[1:] != anchor[:-1])
-            if size + batch.nbytes > SHARD_BYTES and len(change):
-                yield compare(pa.Table.from_batches([*waiting, batch.slice(0, int(change[-1]) + 1)]))
-                waiting, size, batch = [], 0, batch.slice(int(change[-1]) + 1)
+            change = np.flatnonzero(np.r_[len(waiting) > 0 and anchor[0] != last, anchor[1:] != anchor[:-1]])
+            last = anchor[-1]
+            if size + batch.nbytes > shard_bytes and len(change):
+                yield compare(pa.Table.from_batches([*waiting, batch.slice(0, int(change[-1]))]))
+                waiting, size, batch = [], 0, batch.slice(int(change[-1]))
             waiting.append(batch)
             size += batch.nbytes
         if waiting:
@@ -146,7 +157,7 @@ def _clean_rows(length: int):
     return rows
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Take every byte out of ``docs`` that lies in a string of ``min_bytes`` bytes with another start.
 
     Returns per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
@@ -154,21 +165,21 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     all copies go, the first included.  Null texts are empty; a row that repeats another one is a copy
     of it.  Columns other than doc_id and text are ignored.
     """
-    return _cleaned(docs, ["doc_id"], min_bytes).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+    return _cleaned(docs, ["doc_id"], min_bytes, shard_bytes).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` with all its columns and the repeated passages gone from ``text``.
 
     A character that loses some of its bytes goes altogether.  ``n_chars``, if there is one, follows.
     """
     others = [c for c in docs.columns if c != "text"]
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
-    cleaned = _cleaned(docs, others, min_bytes).select("row.*", text.alias("text")).select(*docs.columns)
+    cleaned = _cleaned(docs, others, min_bytes, shard_bytes).select("row.*", text.alias("text")).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in others else cleaned
 
 
-def _cleaned(docs: DataFrame, carried: list[str], min_bytes: int) -> DataFrame:
+def _cleaned(docs: DataFrame, carried: list[str], min_bytes: int, shard_bytes: int) -> DataFrame:
     """The rest of every text, beside the columns ``carried`` as the struct ``row``."""
     ship_package(docs.sparkSession)
     # Equal rows have equal keys, and so their windows count as repeated.
@@ -189,7 +200,7 @@ def _cleaned(docs: DataFrame, carried: list[str], min_bytes: int) -> DataFrame:
     edges = (docs.join(wanted, "key").select("key", "text", "row", "wanted").mapInArrow(
         _cut_rows(min_bytes), "anchor long, key long, first int, size int, open boolean, part binary")
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_window_rows(min_bytes), "key long, first int, size int"))
+        .mapInArrow(_window_rows(min_bytes, shard_bytes), "key long, first int, size int"))
     runs = copied.union(edges).groupBy("key").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
     return docs.join(runs, "key", "left").select("key", "text", "row", "runs").mapInArrow(
         _clean_rows(min_bytes), f"row {fields}, n_bytes long, n_removed long, n_spans long, kept binary")

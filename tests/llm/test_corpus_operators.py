@@ -18,6 +18,7 @@ from tabspark.llm import (
     passages,
     pieces,
     quality,
+    suffixes,
     toxicity,
     url_filter,
 )
@@ -87,7 +88,8 @@ def test_tiles_find_a_link_to_every_other_component():
     assert minhash._tile_links(tile, 75).values.tolist() == [[2, 1]]
 
 
-def test_repeated_passages_match_a_count_of_all_windows(corpus):
+@pytest.mark.parametrize("shard_bytes", [passages.SHARD_BYTES, 700])
+def test_repeated_passages_match_a_count_of_all_windows(corpus, shard_bytes):
     rows, docs = corpus
     data = {i: (t or "").encode() for i, t, *_ in rows}
     times = Counter(b[k:k + 200] for b in data.values() for k in range(len(b) - 199))
@@ -98,12 +100,23 @@ def test_repeated_passages_match_a_count_of_all_windows(corpus):
             if times[b[k:k + 200]] > 1:
                 gone[k:k + 200] = True
         expected[i] = bytes(np.frombuffer(b, np.uint8)[~gone])
-    found = {r.doc_id: r for r in passages.without_repeats(docs).collect()}
+    found = {r.doc_id: r for r in passages.without_repeats(docs, shard_bytes=shard_bytes).collect()}
     assert {i: bytes(r.kept) for i, r in found.items()} == expected
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found.values())
     assert passages.strip_repeats(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize(("letters", "length"), [(2, 6), (2, 13), (3, 9), (256, 2)])
+def test_merged_shards_know_all_repeated_strings(letters, length):
+    rng = np.random.default_rng(letters + length)
+    shards = [rng.integers(0, letters, n).astype(np.uint8) for n in (60, 300, 41, 150)]
+    starts = np.concatenate([np.r_[rng.random(len(s) - length) < 0.8, np.zeros(length, bool)] for s in shards])
+    strings = [s.tobytes()[i:i + length] for s in shards for i in range(len(s))]
+    times = Counter(s for s, counts in zip(strings, starts, strict=True) if counts)
+    expected = [bool(counts) and times[s] > 1 for s, counts in zip(strings, starts, strict=True)]
+    assert suffixes.repeated_places(shards, starts, length).tolist() == expected
+
+
 def test_packing_has_every_token_once_and_no_gap(corpus):
     from tokenizers import Tokenizer
 
