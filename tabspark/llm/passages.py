@@ -27,7 +27,7 @@ from tabspark.session import discard, ship_package, store, table_path
 MIN_BYTES = 200
 ANCHOR_BYTES = 24
 #: Bytes of segments that are sorted at once.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
