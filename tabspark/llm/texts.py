@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+#: So few that the arrays made from them stay in the cache.
+SLICE_BYTES = 1 << 19
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
