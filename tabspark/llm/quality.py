@@ -27,7 +27,8 @@ ORDER = 5
 CHAR_BITS = 12
 #: N-grams in a shard, at twelve bytes each.
 SHARD_GRAMS = 8_000_000
-STEP_CHARS = 2 << 20
+#: Characters taken at once: more when counting, so that fewer n-grams are shuffled.
+COUNT_CHARS, SCORE_CHARS = 1 << 20, 1 << 18
 #: A text is rejected beyond this quantile of trusted texts of its language, and ``FENCE`` times the
 #: distance from their median to it.
 QUANTILE, FENCE = 0.95, 3.0
@@ -56,11 +57,11 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[np.cumsum(inside)[:len(grams)] > 0].view(np.int64), counts
 
 
-def _steps(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``STEP_CHARS`` characters."""
+def _steps(texts: list[str], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``most`` characters."""
     low = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > STEP_CHARS:
+        if size and size + len(text) > most:
             yield low, i
             low, size = i, 0
         size += len(text)
@@ -71,7 +72,7 @@ def _steps(texts: list[str]) -> Iterator[tuple[int, int]]:
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pc.fill_null(batch.column("text"), "").to_pylist()
-        for low, high in _steps(texts):
+        for low, high in _steps(texts, COUNT_CHARS):
             grams, times = np.unique(_grams(texts[low:high])[0], return_counts=True)
             yield pa.record_batch({"gram": pa.array(grams), "n": pa.array(times)})
 
@@ -82,7 +83,7 @@ def _score_rows(shard: Broadcast):
         grams, chances = shard.value
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "").to_pylist()
-            for low, high in _steps(texts):
+            for low, high in _steps(texts, SCORE_CHARS):
                 seen, counts = _grams(texts[low:high])
                 summed = np.zeros(len(seen) + 1)
                 if len(seen) and len(grams):
