@@ -87,8 +87,12 @@ def _score_rows(shard: Broadcast):
                 seen, counts = _grams(texts[low:high])
                 summed = np.zeros(len(seen) + 1)
                 if len(seen) and len(grams):
-                    at = np.minimum(np.searchsorted(grams, seen), len(grams) - 1)
-                    np.cumsum(np.where(grams[at] == seen, chances[at], 0), dtype=np.float64, out=summed[1:])
+                    # Looked up in order, neighbours in the shard are read one after the other.
+                    by = np.argsort(seen)
+                    wanted, found = seen[by], np.empty(len(seen))
+                    at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+                    found[by] = np.where(grams[at] == wanted, chances[at], 0)
+                    np.cumsum(found, out=summed[1:])
                 ends = np.cumsum(counts)
                 part = batch.slice(low, high - low)
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "lang": part.column("lang"), "key": part.column("key"),
