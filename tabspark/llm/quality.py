@@ -185,7 +185,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
     held_back = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0
-    counted = docs.select("doc_id", "text").join(trusted_ids.where(~held_back), "doc_id", "left_semi")
+    # The same join at every size: texts are shuffled once and never sorted.
+    counted = docs.select("doc_id", "text").join(trusted_ids.where(~held_back).hint("shuffle_hash"), "doc_id", "left_semi")
     scored = store(perplexities(docs, counted), "quality/scores")
     middle, high = (F.percentile_approx("perplexity", F.lit(q), F.lit(10_000)) for q in (0.5, quantile))
     limits = (scored.join(trusted_ids.where(held_back), "doc_id", "left_semi").groupBy(F.coalesce("lang", F.lit("")).alias("of"))
