@@ -1,30 +1,72 @@
 """Exact and approximate column quantiles.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which interpolates
-linearly at position ``p (n - 1)`` of the sorted non-NULL values.  It combines
-value-to-count maps on the map side, so its memory follows the number of
-distinct values of a column rather than the row count.  For columns whose
-distinct values are too many for one task, the ``approx_*`` variants use
-``percentile_approx`` with a rank error bound of ``1 / accuracy`` of the rows.
+An exact quantile interpolates linearly at position ``p (n - 1)`` of the sorted
+non-NULL values, as Spark's ``percentile`` does.  A sketch first brackets the
+wanted positions, a count says how many values lie below each bracket, and only
+values inside it are then sorted, so no task holds all distinct values of a
+column.  The ``approx_*`` variants stop at the sketch, with a rank error bound of
+``1 / accuracy`` of the rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabspark.session import discard, store
+
 # Relative rank accuracy of the approximate path: ranks within n / 10000.
 APPROX_ACCURACY = 10000
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
-    """``{column: [q(p) for p in probs]}`` in one aggregate job; NULLs are ignored."""
+    """``{column: [q(p) for p in probs]}``; NULLs are ignored, and a column without values gives None."""
     if not columns:
         return {}
-    row = df.agg(*[F.percentile(F.col(c), list(map(float, probs))).alias(c) for c in columns]).first()
-    return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
+    rows = store(df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]), "quantiles")
+    sizes = rows.agg(*[F.count(c) for c in rows.columns]).first()
+    # Position of each wanted quantile, and the ranks around it.
+    spots = {(i, j): p * (n - 1) for i, n in enumerate(sizes) if n for j, p in enumerate(map(float, probs))}
+    values = _values_at(rows, sizes, {(i, rank) for (i, _), at in spots.items() for rank in (math.floor(at), math.ceil(at))})
+    discard(rows)
+
+    def between(i: int, at: float) -> float:
+        low, high = math.floor(at), math.ceil(at)
+        a, b = values[i, low], values[i, high]
+        return a if a == b or low == high else (high - at) * a + (at - low) * b
+
+    return {c: [between(i, spots[i, j]) if (i, j) in spots else None for j in range(len(probs))]
+            for i, c in enumerate(columns)}
+
+
+def _values_at(rows: DataFrame, sizes: Sequence[int], ranks: set[tuple[int, int]]) -> dict[tuple[int, int], float]:
+    """The value of column ``c{i}`` at each rank (from 0) of its sorted values, for all (i, rank)."""
+    found: dict[tuple[int, int], float] = {}
+    margin = 2 / APPROX_ACCURACY
+    while todo := sorted(ranks - found.keys()):
+        ends = rows.agg(*[F.percentile_approx(f"c{i}", [max(rank / sizes[i] - margin, 0.0), min((rank + 1) / sizes[i] + margin, 1.0)],
+                                              APPROX_ACCURACY) for i, rank in todo]).first()
+        counts = rows.agg(*[F.count_if(test) for (i, _), (low, high) in zip(todo, ends)
+                            for test in (F.col(f"c{i}") < low, F.col(f"c{i}") <= high)]).first()
+        picks = []
+        for at, ((i, rank), (low, high)) in enumerate(zip(todo, ends)):
+            below, upto = counts[2 * at:2 * at + 2]
+            if below <= rank < upto:
+                if low == high:
+                    found[i, rank] = low
+                else:
+                    share = (rank - below + 0.5) / (upto - below)
+                    picks.append(((i, rank), share, low, high))
+        if picks:
+            row = rows.agg(*[F.expr(f"percentile_disc({share!r}D) WITHIN GROUP (ORDER BY CASE WHEN c{key[0]} BETWEEN "
+                                    f"double('{low!r}') AND double('{high!r}') THEN c{key[0]} END)")
+                             for key, share, low, high in picks]).first()
+            found |= {key: value for (key, *_), value in zip(picks, row)}
+        margin *= 8
+    return found
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

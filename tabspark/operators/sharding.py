@@ -1,10 +1,9 @@
 """Row shards for iterative training.
 
 A shard is ``pmod(xxhash64(seed, key), n)``: it depends only on the row key,
-never on partitioning, and rows inside a shard are visited in key order, so
-a run is repeatable.  The shard count grows with the data so that one shard
-fits one task, and is a multiple of the task slots so that all cores train; with a single shard the distributed trainers reduce to the sequential
-algorithm.
+never on partitioning or the cluster's size, and rows inside a shard are visited
+in key order, so a run is repeatable.  A shard has about ``ROWS_PER_SHARD`` rows;
+with a single shard the distributed trainers reduce to the sequential algorithm.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 10_000
-MIN_ROWS_PER_SHARD = 2_000
+ROWS_PER_SHARD = 2_500
 
 
 def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
@@ -43,10 +41,8 @@ def lay_out_shards(df, n_shards: int | None, seed: int, key: str, group: str | N
     """Training rows with ``_grp, _shard, _part, _key, _fold, _y, _x``, one part per partition.
 
     Returns ``(rows, groups, n_shards)``.  Without ``n_shards``, each group is
-    cut into shards of at most about ``ROWS_PER_SHARD`` rows, their number
-    rounded up to a multiple of the cluster's task slots so that every wave
-    of training tasks is full, as long as shards keep ``MIN_ROWS_PER_SHARD``
-    rows: small inputs stay in one shard and train by the sequential rule.
+    cut into shards of about ``ROWS_PER_SHARD`` rows.  Their number follows the
+    rows alone, so any number of cores trains the same model.
 
     ``_part`` numbers the (group, shard) pairs densely.  The rows are range
     partitioned on it with a fixed partition count: adaptive execution never
@@ -60,10 +56,7 @@ def lay_out_shards(df, n_shards: int | None, seed: int, key: str, group: str | N
     sizes = {r[0]: r[1] for r in df.groupBy(gcol.alias("_grp")).count().collect()}
     groups = sorted(sizes)
     if not n_shards:
-        largest = max(sizes.values(), default=0)
-        slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
-        base = shard_count(largest)
-        n_shards = min(slots * math.ceil(base / slots), max(base, largest // MIN_ROWS_PER_SHARD))
+        n_shards = shard_count(max(sizes.values(), default=0))
     tagged = df.select(gcol.alias("_grp"), shard_of(key, n_shards, seed).alias("_shard"), F.col(key).alias("_key"),
                        (F.col(fold) if fold else F.lit(-1)).cast("int").alias("_fold"),
                        F.col(label).cast("double").alias("_y"), F.col(features).alias("_x"))

@@ -59,3 +59,13 @@ def test_layout_and_weighted_average(spark):
         keys = [k for k, gg, _, _ in rows if gg == g]
         assert np.allclose(out[(g, 0)]["v"], [np.mean(keys), 1.0])
         assert out[(g, 0)]["rows"] == len(keys) and out[(g, 0)]["hi"] == max(keys)
+
+
+def test_shards_follow_the_rows_and_not_their_partitions(spark):
+    df = spark.range(6000).selectExpr("id AS block_id", "id * 1.0D AS y", "array(id * 1.0D) AS x")
+    layouts = []
+    for partitions in (1, 7):
+        data, _, n_shards = lay_out_shards(df.repartition(partitions), None, 0, "block_id", None, None, "y", "x")
+        assert n_shards == 3
+        layouts.append({r["_key"]: r["_part"] for r in data.select("_key", "_part").collect()})
+    assert layouts[0] == layouts[1]
