@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabspark import schema as S
 from tabspark.functions import is_missing, nan_to_null
-from tabspark.operators.quantiles import APPROX_ACCURACY
+from tabspark.operators.quantiles import approx_quantiles, exact_quantiles
 from tabspark.operators.scaling import ScalerFit, fit_scalers
 
 VERSIONS = ["raw", *S.SCALERS]
@@ -74,17 +74,15 @@ def scaler_mean_shift(df: DataFrame, columns: Sequence[str] = tuple(S.FEATURES),
 
 
 def box_numbers(df: DataFrame, columns: Sequence[str], exact: bool = True) -> dict[str, dict]:
-    """Per column: n, quartiles, fences, whiskers and outlier count (two passes)."""
+    """Per column: n, quartiles, fences, whiskers and outlier count."""
     clean = _clean(df, columns)
     probs = [0.25, 0.5, 0.75]
-    qagg = (lambda c: F.percentile(F.col(c), probs)) if exact else (
-        lambda c: F.percentile_approx(F.col(c), probs, APPROX_ACCURACY))
-    row = clean.agg(*[F.count(c).alias(f"{c}__n") for c in columns], *[qagg(c).alias(f"{c}__q") for c in columns]).first()
+    quartiles = (exact_quantiles if exact else approx_quantiles)(clean, columns, probs)
+    row = clean.agg(*[F.count(c).alias(c) for c in columns]).first()
     stats = {}
     aggs = []
     for c in columns:
-        n, q = row[f"{c}__n"], row[f"{c}__q"]
-        q1, med, q3 = (q if q is not None else [None] * 3)
+        n, (q1, med, q3) = row[c], quartiles[c]
         if q1 is None:
             stats[c] = dict(n=n, q1=None, median=None, q3=None, lf=None, uf=None)
             continue
@@ -221,14 +219,14 @@ def column_summary(df: DataFrame, columns: Sequence[str] = tuple(S.NUMERIC)) ->
     aggs = []
     for c in columns:
         aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std"),
-                 F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"),
-                 F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(f"{c}__q")]
+                 F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
+    quartiles = exact_quantiles(clean, columns, [0.25, 0.5, 0.75])
     row = clean.agg(*aggs).first()
     at_max = clean.agg(*[F.count_if(F.col(c) == F.lit(row[f"{c}__max"])).alias(c) if row[f"{c}__max"] is not None
                          else F.lit(0).alias(c) for c in columns]).first()
     out = []
     for c in columns:
-        q = row[f"{c}__q"] or [None] * 3
+        q = quartiles[c]
         out.append((c, row[f"{c}__n"], miss[c], row[f"{c}__mean"], row[f"{c}__std"], row[f"{c}__min"],
                     q[0], q[1], q[2], row[f"{c}__max"], at_max[c]))
     return out
