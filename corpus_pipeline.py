@@ -2,30 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabspark.llm import exact_dedup, minhash, packing, passages, quality
 from tabspark.session import store, table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+#: Tells rows apart within a stage, also those that repeat a doc_id or have none.
+ROW = "_stage_row"
+
+
+def _one_of_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """``docs`` with one row of each group: the one with the smallest doc_id, and of several the first.
+
+    ``group`` takes rows with a doc_id of their own each and returns their group in the column ``label``.
+    """
+    rows = store(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus_pipeline/rows")
+    found = group(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), F.col(label).alias("group"))
+    found = store(found.join(rows.select(ROW, "doc_id"), ROW), "corpus_pipeline/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    dropped = found.join(found.groupBy("group").agg(first.alias(ROW)).select(ROW), ROW, "left_anti").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that don't read like trusted text of their language."""
-    return _without(docs, quality.judge_quality(docs, quality.trusted_documents(spark, data_dir)).where("NOT accepted"))
+    judged = quality.judge_quality(docs, quality.trusted_documents(spark, data_dir))
+    rejected = judged.where("NOT accepted").select(F.col("doc_id").alias("id"), F.col("lang").alias("of"), "text_hash")
+    # A doc_id can stand for several texts, and each has its own verdict.
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("lang").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_hash"))
+    return docs.join(rejected, same, "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    return _one_of_each(docs, exact_dedup.exact_duplicates, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, minhash.near_duplicates(docs).where("NOT kept"))
+    return _one_of_each(docs, minhash.near_duplicates, "component_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -149,8 +149,8 @@ class KneserNey:
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Perplexity per character of every document under a model of all ``trusted`` texts (text).
 
-    Returns ``doc_id``, ``lang``, ``n_scored`` (characters judged) and ``perplexity``, null for null
-    texts and those under five characters.  Rows that are equal in doc_id, text and lang give one row;
+    Returns ``doc_id``, ``lang``, ``text_hash`` (xxhash64), ``n_scored`` (characters judged) and ``perplexity``,
+    null for null texts and those under five characters.  Rows that are equal in doc_id, text and lang give one row;
     other columns are ignored.
     """
     spark = docs.sparkSession
@@ -173,14 +173,14 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     # Copies of a row are summed as often as it occurs, so the mean over all of them is its own.
     bits = -shards * F.sum("log2") / F.count("*")
     return reduce(DataFrame.union, sums).groupBy("doc_id", "lang", "key", "n_scored").agg(bits.alias("bits")).select(
-        "doc_id", "lang", "n_scored", F.when(F.col("n_scored") > 0, F.exp(F.log(F.lit(2.0)) * F.col("bits") / F.col("n_scored"))).alias("perplexity"))
+        "doc_id", "lang", F.col("key").alias("text_hash"), "n_scored", F.when(F.col("n_scored") > 0, F.exp(F.log(F.lit(2.0)) * F.col("bits") / F.col("n_scored"))).alias("perplexity"))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, fence: float = FENCE) -> DataFrame:
     """Accept documents that read like trusted ones of their language.
 
     ``trusted_ids`` names documents (doc_id) of good quality.  Returns ``doc_id``, ``lang``,
-    ``perplexity``, ``limit`` and ``accepted``.  A text is accepted up to the limit of its language,
+    ``text_hash``, ``perplexity``, ``limit`` and ``accepted``.  A text is accepted up to the limit of its language,
     and where there is no perplexity or no trusted text of its language to judge by.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
@@ -195,7 +195,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     bits = F.col("n_scored") * F.log("perplexity") + TYPICAL_CHARS * F.log("typical")
     likely = F.exp(bits / (F.col("n_scored") + TYPICAL_CHARS))
     return scored.join(limits, F.coalesce("lang", F.lit("")) == F.col("of"), "left").select(
-        "doc_id", "lang", "perplexity", "limit", F.coalesce(likely <= F.col("limit"), F.lit(True)).alias("accepted"))
+        "doc_id", "lang", "text_hash", "perplexity", "limit", F.coalesce(likely <= F.col("limit"), F.lit(True)).alias("accepted"))
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,4 +205,4 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every corpus document and whether it passes as quality text."""
-    return judge_quality(spark.read.parquet(table_path(data_dir, "documents")), trusted_documents(spark, data_dir))
+    return judge_quality(spark.read.parquet(table_path(data_dir, "documents")), trusted_documents(spark, data_dir)).drop("text_hash")
