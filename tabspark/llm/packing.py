@@ -9,6 +9,7 @@ have padding; a document on a boundary gives one record for each window it touch
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -23,6 +24,8 @@ from tabspark.session import ship_package, store, table_path
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Holds the tokens outside the merged ones, each read as one token wherever a text spells it.
+ADDED_TOKENS = "byte_bpe_50k.json"
 #: How byte-level BPE splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers.
@@ -36,21 +39,25 @@ class ByteBpe:
     word by word, and words seen before come from memory.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, folder: str):
         import tiktoken
 
-        with open(path, "rb") as lines:
+        with open(os.path.join(folder, ADDED_TOKENS), encoding="utf-8") as description:
+            self.added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
+        with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         import numpy as np
 
+        if any(token in text for token in self.added):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if "  " in text:
+        if "  " in text or any(token in text for token in self.added):
             return self._ids(text)
         first, *words = text.split(" ")
         known = self.known
@@ -62,13 +69,13 @@ class ByteBpe:
 
 
 @cache
-def _tokenizer(path: str) -> ByteBpe:
-    return ByteBpe(path)
+def _tokenizer(folder: str) -> ByteBpe:
+    return ByteBpe(folder)
 
 
-def _token_rows(path: str, end_token: int):
+def _token_rows(folder: str, end_token: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, before = _tokenizer(path).encode, end_token.to_bytes(4, "little"), 0
+        encode, end, before = _tokenizer(folder).encode, end_token.to_bytes(4, "little"), 0
         shard = TaskContext.get().partitionId()
         for batch in batches:
             for low in range(0, len(batch), 500):
@@ -92,15 +99,15 @@ def packed_pieces(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, end_t
     Returns one row per piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``,
     ``ids`` (its tokens, little-endian unsigned 32-bit), ``doc_tokens`` (with the end token),
     ``sequence_id`` and ``offset`` (the piece's place there).  Null and empty texts are their end
-    token alone; texts that look like special tokens are ordinary text.  Each row of ``docs`` is
+    token alone; where a text spells an added token, such as <|endoftext|>, it has that token.  Each row of ``docs`` is
     packed, also one that repeats a doc_id or has none.  Other columns are ignored.
 
     ``tokenizer_dir`` is a folder with the vocabulary on every executor, by default ``TOKENIZER_DIR``.
     """
     ship_package(docs.sparkSession)
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokens = store(docs.select("doc_id", "text").mapInArrow(
-        _token_rows(path, end_token), "doc_id long, shard int, before long, doc_tokens long, ids binary"), "packing/tokens")
+        _token_rows(folder, end_token), "doc_id long, shard int, before long, doc_tokens long, ids binary"), "packing/tokens")
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each task of the first pass.
     shards = tokens.groupBy("shard").agg(F.sum("doc_tokens").alias("total")).select(

@@ -131,6 +131,17 @@ def test_packing_has_every_token_once_and_no_gap(corpus):
     assert places == np.cumsum([0] + [r.length for r in sorted(found, key=lambda r: (r.sequence_id, r.offset))])[:-1].tolist()
 
 
+def test_spelled_out_added_tokens_are_read_as_the_library_does(spark):
+    from tokenizers import Tokenizer
+
+    # Made up for the test, like all texts here.
+    texts = ["<|endoftext|>", "a b <|endoftext|> c", "one<|endoftext|>two  three", "<|endoftext|><|endoftext|> x", "x <|endoftext", "x \n<|endoftext|>\n y"]
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(bytes(r.ids), "<u4").tolist() for r in packing.packed_pieces(docs.coalesce(1)).collect()}
+    assert found == {i: [*reference.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_pieces_equal_the_library_and_decode_back(corpus):
     import sentencepiece
 
