@@ -8,7 +8,8 @@ only segments that share an anchor can share windows.
 Segments that are equal as a whole are repeats from end to end.  What is left are the edges of
 repeated passages: there, one copy of each different segment goes to the task of its anchor.  Shards
 of segments are sorted by their suffixes, and the Burrows-Wheeler transforms of shards that share an
-anchor are merged, which gives the repeated windows byte for byte (see ``suffixes``).
+anchor are merged, which gives the repeated windows byte for byte (see ``suffixes``).  Anchors with
+more different segments than a task should gather are spread out: there, windows are counted by hash.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ MIN_BYTES = 200
 ANCHOR_BYTES = 24
 #: Bytes of segments that are sorted at once.
 SHARD_BYTES = 1 << 18
+#: Different segments of one anchor that a single task compares at most: about 1.5 MB.
+MOST_SEGMENTS = 4096
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,6 +90,10 @@ def _cut_rows(length: int):
     return rows
 
 
+#: What ``_cut_rows`` returns.
+CUT = "anchor long, key long, first int, size int, open boolean, part binary"
+
+
 def _window_rows(length: int, shard_bytes: int):
     """Repeated windows of open segments; the segments come sorted by anchor."""
     def compare(segments: pa.Table) -> pa.RecordBatch:
@@ -133,6 +140,22 @@ def _window_rows(length: int, shard_bytes: int):
     return rows
 
 
+def _hash_rows(length: int):
+    """The hash and place of every window of the segments."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, at in slices(batches, "part"):
+            size = np.diff(at) - length + 1
+            owner = np.repeat(np.arange(len(batch)), size)
+            inside = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+            start = at[owner] + inside
+            whose = batch.select(["anchor", "key", "open"]).take(pa.array(owner))
+            yield pa.record_batch({
+                "anchor": whose.column("anchor"), "key": whose.column("key"), "open": whose.column("open"),
+                "first": pa.array((batch.column("first").to_numpy()[owner] + inside).astype(np.int32)),
+                "window": pa.array(PartHashes(data).of(start, start + length).view(np.int64))})
+    return rows
+
+
 def _clean_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, at in slices(batches):
@@ -157,7 +180,8 @@ def _clean_rows(length: int):
     return rows
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES,
+                    most_segments: int = MOST_SEGMENTS) -> DataFrame:
     """Take every byte out of ``docs`` that lies in a string of ``min_bytes`` bytes with another start.
 
     Returns per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
@@ -165,21 +189,34 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: in
     all copies go, the first included.  Null texts are empty; a row that repeats another one is a copy
     of it.  Columns other than doc_id and text are ignored.
     """
-    return _cleaned(docs, ["doc_id"], min_bytes, shard_bytes).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+    return _cleaned(docs, ["doc_id"], min_bytes, shard_bytes, most_segments).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES,
+                  most_segments: int = MOST_SEGMENTS) -> DataFrame:
     """``docs`` with all its columns and the repeated passages gone from ``text``.
 
     A character that loses some of its bytes goes altogether.  ``n_chars``, if there is one, follows.
     """
     others = [c for c in docs.columns if c != "text"]
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
-    cleaned = _cleaned(docs, others, min_bytes, shard_bytes).select("row.*", text.alias("text")).select(*docs.columns)
+    cleaned = _cleaned(docs, others, min_bytes, shard_bytes, most_segments).select("row.*", text.alias("text")).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in others else cleaned
 
 
-def _cleaned(docs: DataFrame, carried: list[str], min_bytes: int, shard_bytes: int) -> DataFrame:
+def _crowded_edges(docs: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
+    """Repeated windows of the open segments in ``wanted``, without bringing those of one anchor together."""
+    windows = store(docs.join(wanted, "key").select("key", "text", "wanted").mapInArrow(_cut_rows(min_bytes), CUT)
+                    .mapInArrow(_hash_rows(min_bytes), "anchor long, key long, open boolean, first int, window long"), "passages/windows")
+    again = store(windows.groupBy("anchor", "window").agg(F.count("*").alias("times")).where("times > 1")
+                  .select("anchor", "window"), "passages/again")
+    edges = store(windows.where("open").join(again, ["anchor", "window"], "left_semi")
+                  .select("key", "first", F.lit(1).alias("size")), "passages/crowded_edges")
+    discard(windows, again)
+    return edges
+
+
+def _cleaned(docs: DataFrame, carried: list[str], min_bytes: int, shard_bytes: int, most_segments: int) -> DataFrame:
     """The rest of every text, beside the columns ``carried`` as the struct ``row``."""
     ship_package(docs.sparkSession)
     # Equal rows have equal keys, and so their windows count as repeated.
@@ -189,16 +226,23 @@ def _cleaned(docs: DataFrame, carried: list[str], min_bytes: int, shard_bytes: i
         _segment_rows(min_bytes), "key long, first int, size int, anchor long, whole long"), "passages/segments")
     different = store(segments.groupBy("anchor", "whole").agg(
         F.count("*").alias("times"), F.min(F.struct("key", "first", "size")).alias("one")), "passages/different")
-    shared = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    shared = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     copies, anchors = store(different.where("times > 1").select("whole"), "passages/copies"), store(shared, "passages/anchors")
     copied = store(segments.join(copies, "whole", "left_semi").select("key", "first", "size"), "passages/copied")
-    wanted = store(different.join(anchors, "anchor", "left_semi")
-                   .select("one.*", "anchor", (F.col("times") == 1).alias("open"))
-                   .groupBy("key").agg(F.collect_list(F.struct("first", "size", "anchor", "open")).alias("wanted")), "passages/wanted")
+    crowded = F.col("kinds") > most_segments
+
+    def wanted_of(some: DataFrame) -> DataFrame:
+        return store(different.join(some, "anchor", "left_semi")
+                     .select("one.*", "anchor", (F.col("times") == 1).alias("open"))
+                     .groupBy("key").agg(F.collect_list(F.struct("first", "size", "anchor", "open")).alias("wanted")), "passages/wanted")
+
+    wanted = wanted_of(anchors.where(~crowded))
+    if not anchors.where(crowded).isEmpty():
+        copied = copied.union(_crowded_edges(docs, wanted_of(anchors.where(crowded)), min_bytes))
     discard(segments, different, copies, anchors)
     # Both joins below take the same columns of docs, so that Spark shuffles the texts once for both.
     edges = (docs.join(wanted, "key").select("key", "text", "row", "wanted").mapInArrow(
-        _cut_rows(min_bytes), "anchor long, key long, first int, size int, open boolean, part binary")
+        _cut_rows(min_bytes), CUT)
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_window_rows(min_bytes, shard_bytes), "key long, first int, size int"))
     runs = copied.union(edges).groupBy("key").agg(F.collect_list(F.struct("first", "size")).alias("runs"))

@@ -88,8 +88,9 @@ def test_tiles_find_a_link_to_every_other_component():
     assert minhash._tile_links(tile, 75).values.tolist() == [[2, 1]]
 
 
-@pytest.mark.parametrize("shard_bytes", [passages.SHARD_BYTES, 700])
-def test_repeated_passages_match_a_count_of_all_windows(corpus, shard_bytes):
+@pytest.mark.parametrize(("shard_bytes", "most_segments"), [(passages.SHARD_BYTES, passages.MOST_SEGMENTS), (700, passages.MOST_SEGMENTS),
+                                                            (passages.SHARD_BYTES, 2)])
+def test_repeated_passages_match_a_count_of_all_windows(corpus, shard_bytes, most_segments):
     rows, docs = corpus
     data = {i: (t or "").encode() for i, t, *_ in rows}
     times = Counter(b[k:k + 200] for b in data.values() for k in range(len(b) - 199))
@@ -100,12 +101,32 @@ def test_repeated_passages_match_a_count_of_all_windows(corpus, shard_bytes):
             if times[b[k:k + 200]] > 1:
                 gone[k:k + 200] = True
         expected[i] = bytes(np.frombuffer(b, np.uint8)[~gone])
-    found = {r.doc_id: r for r in passages.without_repeats(docs, shard_bytes=shard_bytes).collect()}
+    found = {r.doc_id: r for r in passages.without_repeats(docs, shard_bytes=shard_bytes, most_segments=most_segments).collect()}
     assert {i: bytes(r.kept) for i, r in found.items()} == expected
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found.values())
     assert passages.strip_repeats(docs).columns == docs.columns
 
 
+def test_no_task_gathers_the_segments_of_a_crowded_anchor(spark, monkeypatch, tmp_path):
+    rng = random.Random(11)
+    shared = _text(rng, 80)
+    rows = [(i, f"{_text(rng, 60)} {shared} {_text(rng, 60)}") for i in range(60)]
+    compared = passages._window_rows
+
+    def watched(length, shard_bytes):
+        def rows(batches):
+            def seen():
+                for batch in batches:
+                    assert max(Counter(batch.column("anchor").to_pylist()).values()) <= 20
+                    yield batch
+            return compared(length, shard_bytes)(seen())
+        return rows
+
+    monkeypatch.setattr(passages, "_window_rows", watched)
+    found = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), most_segments=20).collect()
+    assert all(shared.encode() not in bytes(r.kept) and r.n_removed >= len(shared.encode()) for r in found)
+
+
 @pytest.mark.parametrize(("letters", "length"), [(2, 6), (2, 13), (3, 9), (256, 2)])
 def test_merged_shards_know_all_repeated_strings(letters, length):
     rng = np.random.default_rng(letters + length)
