@@ -3,6 +3,7 @@
 A rotation of the leading principal directions is learned so that the signs of a rotated vector
 give a balanced binary code near to the vector.  Codes are cut into parts, one lookup table each:
 close vectors differ in few bits, so at least one part of their codes is equal or one bit apart.
+Where the data make that too rare, further rotations give further codes with tables of their own.
 Pairs found there are ranked again with the original vectors.
 """
 
@@ -24,14 +25,16 @@ LEARN_ROWS = 10_000
 LEARN_STEPS = 30
 CODE_BITS, TABLES = 64, 4
 PART_BITS = CODE_BITS // TABLES
+#: Rotations are added until their tables find this share of pairs that are only just similar enough.
+RECALL, MOST_ROTATIONS = 0.97, 32
 
 
-def _learn_rotation(sample: np.ndarray, bits: int = CODE_BITS, steps: int = LEARN_STEPS) -> tuple[np.ndarray, np.ndarray]:
+def _learn_rotation(sample: np.ndarray, seed: int = 0, bits: int = CODE_BITS, steps: int = LEARN_STEPS) -> tuple[np.ndarray, np.ndarray]:
     """The mean and a projection to ``bits`` values whose signs are the code.
 
     Vectors with fewer than ``bits`` dimensions are first spread over random directions.
     """
-    rng = np.random.default_rng(0)
+    rng = np.random.default_rng(seed)
     mean = sample.mean(axis=0)
     centred = sample - mean
     if centred.shape[1] >= bits:
@@ -47,6 +50,29 @@ def _learn_rotation(sample: np.ndarray, bits: int = CODE_BITS, steps: int = LEAR
     return mean, basis @ turn
 
 
+def _learn_rotations(sample: np.ndarray, min_cosine: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The mean and as many projections as it takes to find pairs with a cosine of ``min_cosine``.
+
+    Such pairs are made by turning each vector of the sample towards another one, so that they differ
+    in the directions in which the data do.
+    """
+    other = sample[np.random.default_rng(0).permutation(len(sample))]
+    cosine = (sample * other).sum(axis=1, keepdims=True)
+    away = other - cosine * sample
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    far = ((cosine < min_cosine) & (length > 1e-9))[:, 0]
+    a = sample[far]
+    b = min_cosine * a + np.sqrt(1 - min_cosine ** 2) * away[far] / length[far]
+    missed = np.ones(len(a), bool)
+    turns: list[np.ndarray] = []
+    while not turns or (missed.sum() > (1 - RECALL) * len(a) and len(turns) < MOST_ROTATIONS):
+        mean, turn = _learn_rotation(sample, len(turns))
+        apart = ((a - mean) @ turn > 0) != ((b - mean) @ turn > 0)
+        missed &= (apart.reshape(-1, TABLES, PART_BITS).sum(axis=2) > 1).all(axis=1)
+        turns.append(turn)
+    return mean, turns
+
+
 def _usable(vector: Column) -> Column:
     """No null or non-finite component, and not all of them zero."""
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -57,22 +83,26 @@ def _matrix(column: pa.Array) -> list[np.ndarray]:
     return [np.asarray(v, np.float64) for v in column.to_pylist()]
 
 
-def _code_rows(models: dict[int, tuple[np.ndarray, np.ndarray]]):
+def _code_rows(models: dict[int, tuple[np.ndarray, list[np.ndarray]]], rotations: int):
+    """The parts of ``rotations`` codes for each vector; where fewer were learned, the last one again."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = 1 << np.arange(CODE_BITS, dtype=np.uint64)
+        weights = 1 << np.arange(PART_BITS)
         for batch in batches:
-            codes = np.zeros(len(batch), np.uint64)
+            codes = np.zeros((len(batch), rotations, TABLES), np.int32)
             vectors = _matrix(batch.column("vector"))
             sizes = np.array([len(v) for v in vectors])
             for size in np.unique(sizes):
-                mean, turn = models[int(size)]
+                mean, turns = models[int(size)]
                 at = np.flatnonzero(sizes == size)
                 rows = np.stack([vectors[i] for i in at])
                 rows /= np.abs(rows).max(axis=1, keepdims=True)
                 rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-                codes[at] = ((rows - mean) @ turn > 0) @ weights
+                for i in range(rotations):
+                    bits = (rows - mean) @ turns[min(i, len(turns) - 1)] > 0
+                    codes[at, i] = bits.reshape(-1, TABLES, PART_BITS) @ weights
+            ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * rotations * TABLES)
             yield pa.record_batch({"a": batch.column("a"), "label": batch.column("label"), "size": pa.array(sizes, pa.int32()),
-                                   "code": pa.array(codes.view(np.int64))})
+                                   "parts": pa.ListArray.from_arrays(ends, pa.array(codes.ravel()))})
     return rows
 
 
@@ -92,24 +122,14 @@ def _candidates(codes: DataFrame) -> DataFrame:
 
     A pair that several tables find is taken from the first of them alone.
     """
-    def part(code: str, table: int) -> Column:
-        return F.shiftrightunsigned(code, table * PART_BITS).bitwiseAND((1 << PART_BITS) - 1)
-
-    def table_rows(parts: list[Column]) -> DataFrame:
-        return codes.select("a", "label", "size", "code", F.inline(F.array(*parts)))
-
-    stored = table_rows([F.struct(F.lit(t).alias("table"), part("code", t).alias("part")) for t in range(TABLES)])
-    asked = table_rows([F.struct(F.lit(t).alias("table"), part("code", t).bitwiseXOR(flip).alias("part"))
-                        for t in range(TABLES) for flip in (0, *(1 << i for i in range(PART_BITS)))])
-    asked = asked.select(F.col("a").alias("b"), "label", "size", F.col("code").alias("code_b"), "table", "part")
-    apart = F.col("code").bitwiseXOR(F.col("code_b"))
-    earlier = [(F.col("table") > t) & (F.bit_count(apart.bitwiseAND(((1 << PART_BITS) - 1) << t * PART_BITS)) <= 1)
-               for t in range(TABLES - 1)]
-    found_before = earlier[0]
-    for one in earlier[1:]:
-        found_before = found_before | one
+    stored = codes.select("a", "label", "size", "parts", F.posexplode("parts").alias("table", "part"))
+    asked = stored.select(F.col("a").alias("b"), "label", "size", F.col("parts").alias("parts_b"), "table", "part")
+    flips = F.explode(F.array(*[F.lit(flip) for flip in (0, *(1 << i for i in range(PART_BITS)))]))
+    asked = asked.withColumn("flip", flips).withColumn("part", F.col("part").bitwiseXOR(F.col("flip"))).drop("flip")
+    close = F.zip_with("parts", "parts_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= 1)
+    found_before = F.exists(F.slice(close, F.lit(1), F.col("table")), lambda x: x)
     # Spark takes the size of the codes for that of the rows made from them, and might broadcast those.
-    return stored.join(asked.hint("merge"), ["label", "size", "table", "part"]).where((F.col("a") < F.col("b")) & ~found_before).select("a", "b")
+    return stored.join(asked.hint("merge"), ["label", "size", "table", "part"]).where(F.col("a") < F.col("b")).where(~found_before).select("a", "b")
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, learn_rows: int = LEARN_ROWS) -> DataFrame:
@@ -133,8 +153,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, learn_rows:
         sample = classes.where(F.size("vector") == row.n).orderBy(F.xxhash64("a"), "a").limit(learn_rows).select("vector").toPandas()
         unit = np.stack([np.asarray(v, np.float64) for v in sample.vector])
         unit /= np.abs(unit).max(axis=1, keepdims=True)
-        models[row.n] = _learn_rotation(unit / np.linalg.norm(unit, axis=1, keepdims=True))
-    codes = store(classes.mapInArrow(_code_rows(models), "a long, label int, size int, code long"), "embedding_dedup/codes")
+        models[row.n] = _learn_rotations(unit / np.linalg.norm(unit, axis=1, keepdims=True), min_cosine)
+    rotations = max((len(turns) for _, turns in models.values()), default=1)
+    codes = store(classes.mapInArrow(_code_rows(models, rotations), "a long, label int, size int, parts array<int>"), "embedding_dedup/codes")
     pairs = store(_candidates(codes), "embedding_dedup/candidates")
     full = classes.select("a", "vector")
     links = store(pairs.join(full.withColumnRenamed("vector", "of_a"), "a")

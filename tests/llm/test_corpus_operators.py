@@ -201,6 +201,26 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(91, 95))
 
 
+@pytest.mark.parametrize("common", [0.0, 0.7])
+def test_pairs_just_above_the_limit_are_found(spark, common):
+    """``common`` is the mean cosine of the data: the share of a direction that all vectors have."""
+    rng = np.random.default_rng(9)
+
+    def directions():
+        drawn = np.c_[np.zeros(1000), rng.normal(size=(1000, 63))]
+        return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+
+    first, other = directions(), directions()
+    other -= (first * other).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    inner = (rng.uniform(0.931, 0.95, (1000, 1)) - common) / (1 - common)
+    unit = np.sqrt(1 - common) * np.r_[first, inner * first + np.sqrt(1 - inner ** 2) * other]
+    unit[:, 0] = np.sqrt(common)
+    links = (unit @ unit.T >= 0.93).sum() - len(unit)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    assert 0.9 * links <= embedding_dedup.near_vectors(rows).agg(F.sum("n_links")).first()[0] <= links
+
+
 def test_kneser_ney_chances_sum_to_one_and_junk_is_rejected(spark):
     rng = random.Random(5)
     clean = [_text(rng, 150) for _ in range(60)]
