@@ -31,7 +31,7 @@ SHARD_GRAMS = 8_000_000
 COUNT_CHARS, SCORE_CHARS = 1 << 20, 1 << 18
 #: A text is rejected beyond this quantile of trusted texts of its language, and ``FENCE`` times the
 #: distance from their median to it.
-QUANTILE, FENCE = 0.95, 3.0
+QUANTILE, FENCE = 0.95, 1.0
 #: Few characters say little: each text is judged as if so many more, typical of its language, were in it.
 TYPICAL_CHARS = 60
 #: One in so many trusted documents is not counted but sets the limits: counted texts look too likely.

@@ -236,6 +236,16 @@ def test_kneser_ney_chances_sum_to_one_and_junk_is_rejected(spark):
     assert abs(np.exp2(chances.log2.astype(float)).sum() - 1) < 0.01
 
 
+def test_few_labelled_documents_are_misjudged(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(3)) == 0
+    judged = quality.judge_quality(spark.read.parquet(f"{folder}/documents.parquet"), labels.where((F.col("quality") == 1) & ~unseen))
+    accepted = {r.quality: r.share for r in judged.join(labels.where((F.col("quality") == 0) | unseen), "doc_id")
+                .groupBy("quality").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert accepted[0] < 0.05 and accepted[1] > 0.97
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(7)
     rows = []
