@@ -28,10 +28,13 @@ def normalised(text: Column) -> Column:
 
 
 def _blocks(text: Column, size: int) -> Column:
-    data = F.encode(text, "UTF-8")
-    last = F.greatest(F.octet_length(text) - 1, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), F.floor(last / size).cast("int")),
-                       lambda i: F.substring(data, i * size + 1, F.lit(size)))
+    def cut(data: Column) -> Column:
+        last = F.greatest(F.octet_length(data) - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), F.floor(last / size).cast("int")),
+                           lambda i: F.substring(data, i * size + 1, F.lit(size)))
+
+    # Bound to a variable, or the text would be normalised and encoded again for every block.
+    return F.transform(F.array(F.encode(text, "UTF-8")), cut)[0]
 
 
 def _bucket(item: Column, bits: int) -> Column:

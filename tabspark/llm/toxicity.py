@@ -191,8 +191,12 @@ def learn_toxicity(labelled: DataFrame, learn_docs: int = LEARN_DOCS) -> ToxicCh
 
     Rows with a null text or label are left out, and repeated texts count once.
     """
-    rows = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", "toxic")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(learn_docs).toPandas().drop_duplicates("text"))
+    usable = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "text", "toxic")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # Chosen by their ids alone, so that only the texts to learn from leave the executors.
+    chosen = usable.select("doc_id").orderBy(*order).limit(learn_docs)
+    rows = (usable.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
+            .orderBy(*order).limit(learn_docs).toPandas().drop_duplicates("text"))
     words = [WORD.findall(text.lower()) for text in rows.text]
     toxic = rows.toxic.to_numpy() == 1
     chain = ToxicChain(_telling_forms([set(w) for w, t in zip(words, toxic, strict=True) if t],
