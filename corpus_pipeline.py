@@ -25,16 +25,18 @@ def _one_of_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame], label
     found = store(found.join(rows.select(ROW, "doc_id"), ROW), "corpus_pipeline/groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
     dropped = found.join(found.groupBy("group").agg(first.alias(ROW)).select(ROW), ROW, "left_anti").select(ROW)
-    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
+    # How many rows go depends on the corpus, so they are never broadcast, however few.
+    return rows.join(dropped.hint("shuffle_hash"), ROW, "left_anti").select(*docs.columns)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that don't read like trusted text of their language."""
     judged = quality.judge_quality(docs, quality.trusted_documents(spark, data_dir))
-    rejected = judged.where("NOT accepted").select(F.col("doc_id").alias("id"), F.col("lang").alias("of"), "text_hash")
+    rejected = judged.where("NOT accepted").select("doc_id", "lang", "text_hash").alias("rejected")
     # A doc_id can stand for several texts, and each has its own verdict.
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("lang").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_hash"))
-    return docs.join(rejected, same, "left_anti")
+    same = (F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id")) & F.col("docs.lang").eqNullSafe(F.col("rejected.lang"))
+            & (F.xxhash64("docs.text") == F.col("rejected.text_hash")))
+    return docs.alias("docs").join(rejected.hint("shuffle_hash"), same, "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
