@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabspark import schema as S
 from tabspark.functions import is_missing, nan_to_null
-from tabspark.operators.quantiles import approx_quantiles, exact_quantiles
+from tabspark.operators.quantiles import approx_quantiles, exact_quantiles, group_quantiles
 from tabspark.operators.scaling import ScalerFit, fit_scalers
 
 VERSIONS = ["raw", *S.SCALERS]
@@ -35,9 +35,9 @@ def _map(fit: ScalerFit | None, column: str, v):
     return (v - c) / s
 
 
-def raw_fits(df: DataFrame, columns: Sequence[str]) -> dict[str, ScalerFit | None]:
+def raw_fits(df: DataFrame, columns: Sequence[str], quartiles: dict[str, list] | None = None) -> dict[str, ScalerFit | None]:
     """The three scalers fitted on non-missing raw values, plus the identity."""
-    fits: dict[str, ScalerFit | None] = dict(fit_scalers(df, S.SCALERS, columns))
+    fits: dict[str, ScalerFit | None] = dict(fit_scalers(df, S.SCALERS, columns, quartiles))
     fits["raw"] = None
     return fits
 
@@ -104,12 +104,18 @@ def box_numbers(df: DataFrame, columns: Sequence[str], exact: bool = True) -> di
     return stats
 
 
+def quartiles_of(stats: dict[str, dict]) -> dict[str, list]:
+    """The quartiles among the numbers of ``box_numbers``, as scalers take them."""
+    return {c: [s["q1"], s["median"], s["q3"]] for c, s in stats.items()}
+
+
 def box_stats(df: DataFrame, columns: Sequence[str] = tuple(S.FEATURES), fits: dict | None = None,
-              exact: bool = True, versions: Sequence[str] = tuple(VERSIONS)) -> list[tuple]:
+              exact: bool = True, versions: Sequence[str] = tuple(VERSIONS), stats: dict[str, dict] | None = None) -> list[tuple]:
     """``(scaler, column, n, q1, median, q3, lower_whisker, upper_whisker, n_outliers)``."""
     clean = _clean(df, columns)
-    fits = fits or (raw_fits(clean, columns) if set(versions) - {"raw"} else {"raw": None})
-    stats = box_numbers(clean, columns, exact=exact)
+    stats = stats or box_numbers(clean, columns, exact=exact)
+    if not fits:
+        fits = raw_fits(clean, columns, quartiles_of(stats) if exact else None) if set(versions) - {"raw"} else {"raw": None}
     out = []
     for v in versions:
         for c in columns:
@@ -257,13 +263,16 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = tuple(S.NUMERIC))
 
 def county_profile(current: DataFrame) -> DataFrame:
     """Per county: blocks, bedroom gaps, exact median value, mean income, blocks at the cap."""
-    v = nan_to_null(S.TARGET)
-    return current.groupBy(S.COUNTY).agg(
+    by_county = group_quantiles(current.select(S.COUNTY, nan_to_null(S.TARGET).alias(S.TARGET)), S.COUNTY, [S.TARGET], [0.5])
+    medians = current.sparkSession.createDataFrame([(county, found[S.TARGET][0]) for county, found in by_county.items()],
+                                                   f"county {current.schema[S.COUNTY].dataType.simpleString()}, median_value double")
+    profile = current.groupBy(S.COUNTY).agg(
         F.count(F.lit(1)).alias("n_blocks"),
         F.count_if(is_missing("total_bedrooms")).alias("n_missing_bedrooms"),
-        F.percentile(v, 0.5).alias("median_value"),
         F.avg(nan_to_null("median_income")).alias("mean_income"),
         F.count_if(F.col(S.TARGET) == F.lit(500001.0)).alias("n_at_cap"))
+    return profile.join(medians, F.col(S.COUNTY).eqNullSafe(F.col("county")), "left").select(
+        S.COUNTY, "n_blocks", "n_missing_bedrooms", "median_value", "mean_income", "n_at_cap")
 
 
 def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:

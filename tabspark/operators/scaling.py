@@ -75,8 +75,9 @@ class ScalerFit:
 SCALER_FIT_DDL = "scaler string, column_name string, center double, scale double"
 
 
-def fit_scalers(df: DataFrame, kinds: Sequence[str], columns: Sequence[str]) -> dict[str, ScalerFit]:
-    """Fit several scaler kinds over the same columns with one or two aggregate jobs."""
+def fit_scalers(df: DataFrame, kinds: Sequence[str], columns: Sequence[str],
+                quartiles: dict[str, list] | None = None) -> dict[str, ScalerFit]:
+    """Fit several scaler kinds over the same columns; ``quartiles`` of them may be given if they are known."""
     for k in kinds:
         check_scaler(k)
     clean = df.select(*[nan_to_null(c).alias(c) for c in columns])
@@ -85,7 +86,9 @@ def fit_scalers(df: DataFrame, kinds: Sequence[str], columns: Sequence[str]) ->
         aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std"),
                  F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
     row = clean.agg(*aggs).first() if {"standard", "min_max"} & set(kinds) else None
-    quart = exact_quantiles(clean, columns, [0.25, 0.5, 0.75]) if "robust" in kinds else {}
+    quart = {}
+    if "robust" in kinds:
+        quart = quartiles or exact_quantiles(clean, columns, [0.25, 0.5, 0.75])
     fits = {}
     for k in kinds:
         params = {}

@@ -42,10 +42,11 @@ def box_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, box numbers and mean shift per scaler version and feature."""
     feats = _features(spark, data_dir)
-    fits = P.raw_fits(feats, S.FEATURES)
+    stats = P.box_numbers(feats, S.FEATURES)
+    fits = P.raw_fits(feats, S.FEATURES, P.quartiles_of(stats))
     ranges = {(r[0], r[1]): r[4] for r in P.column_ranges(feats, fits=fits)}
     shifts = dict(P.scaler_mean_shift(feats, fits=fits))
-    rows = [(b[0], b[1], ranges[(b[0], b[1])], *b[3:9], shifts.get(b[0])) for b in P.box_stats(feats, fits=fits)]
+    rows = [(b[0], b[1], ranges[(b[0], b[1])], *b[3:9], shifts.get(b[0])) for b in P.box_stats(feats, fits=fits, stats=stats)]
     return spark.createDataFrame(rows, "scaler string, column_name string, value_range double, q1 double, "
                                        "median double, q3 double, lower_whisker double, upper_whisker double, "
                                        "n_outliers bigint, mean_shift double")
