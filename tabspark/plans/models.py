@@ -16,12 +16,13 @@ from tabspark.operators import folds as FO
 from tabspark.operators import kernel as K
 from tabspark.operators import mlp as N
 from tabspark.operators import search as R
+from tabspark.operators.blocks import TrainingRows
 from tabspark.operators.linear import array_fold_errors, leave_one_out_models, r_factors
 from tabspark.operators.perceptron import train_perceptrons
 from tabspark.operators.scaling import fit_scalers
 from tabspark.plans.common import current
 from tabspark.plans.preparation import cleaned_table
-from tabspark.session import materialize, new_run_dir
+from tabspark.session import materialize, new_run_dir, store
 from tabspark.sources.tables import read_table
 
 SUMMARY_DDL = ("scaler string, split string, units string, mean_mse double, mean_mae double, min_mse double, "
@@ -65,7 +66,7 @@ def cv_perceptron(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 0
     folded = FO.class_folds(sets.filter(F.col("scaler") == "standard").select(S.KEY, "label"), "label", k, seed)
     data = materialize(sets.join(folded.select(S.KEY, "fold"), S.KEY))
     models = train_perceptrons(data, group="scaler", fold="fold", k=k, rate=0.1, decay=0.01, epochs=epochs,
-                               stop_when_clean=True, sync_every=100, seed=seed)
+                               stop_when_clean=True)
     errs = array_fold_errors(data, {gm: (m.weights, m.bias) for gm, m in models.items()}, group="scaler",
                              classify=True)
     rows = []
@@ -88,8 +89,7 @@ FEATURE_NAMES = S.FEATURES + S.INDICATORS
 
 
 def _fit_one(data: DataFrame, rate: float, decay: float, epochs: int, stop: bool):
-    return train_perceptrons(data, rate=rate, decay=decay, epochs=epochs, stop_when_clean=stop,
-                             sync_every=100)[("all", 0)]
+    return train_perceptrons(data, rate=rate, decay=decay, epochs=epochs, stop_when_clean=stop)[("all", 0)]
 
 
 def _threshold_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,15 +182,17 @@ def _regression_folds(spark: SparkSession, data_dir: str, kinds, k: int, seed: i
 
 def _cv_mlp(spark: SparkSession, data_dir: str, preset: N.MlpPreset, kinds, k: int, seed: int) -> DataFrame:
     data, fits = _regression_folds(spark, data_dir, kinds, k, seed)
-    nets = N.train_networks(data, fold="fold", k=k, group="scaler", preset=preset, seed=seed,
-                            n_shards=None, sync_every=25)
-    errs = N.fold_errors(data, nets, group="scaler")
-    diverged = {(e["group"], e["fold"]) for e in errs if not e["finite"]}
-    rows = []
-    for kind in kinds:
-        kept = [e for e in errs if e["group"] == kind and (kind, e["fold"]) not in diverged]
-        rows += _summary(kept, kind, fits[kind].scale(S.TARGET))
-    return spark.createDataFrame(rows, SUMMARY_DDL)
+    table = TrainingRows(data, N.SLICES, seed, fold="fold", group="scaler")
+    learners = [N.Learner(kind, i, preset.rate, preset.decay, preset.momentum, 1000 * seed + i) for kind in kinds for i in range(k)]
+    stack = N.NetworkStack(table, preset.hidden, learners)
+    stack.train(preset.epochs)
+    errors = {kind: [] for kind in kinds}
+    for learner, found in zip(learners, stack.errors()):
+        # One prediction that isn't finite drops the whole fold.
+        if all(part["mse"] is not None or not part["n"] for part in found.values()):
+            errors[learner.group] += [{"fold": learner.held_out, "split": split, **part} for split, part in found.items()]
+    table.close()
+    return spark.createDataFrame([row for kind in kinds for row in _summary(errors[kind], kind, fits[kind].scale(S.TARGET))], SUMMARY_DDL)
 
 
 def cv_mlp_baseline(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
@@ -209,13 +211,15 @@ def mlp_fit(spark: SparkSession, data_dir: str, preset: N.MlpPreset = N.BASELINE
     cl = cleaned_table(spark, data_dir).select(S.KEY, *S.NUMERIC)
     df, fit = D.prepare_regression(cl, [scaler])[scaler]
     df = materialize(df)
-    net = N.train_networks(df, preset=preset, seed=seed)[("all", 0)]
-    e = N.fold_errors(df.withColumn("fold", F.lit(-1)), {("all", 0): net})
-    tr = [x for x in e if x["split"] == "train"][0]
+    table = TrainingRows(df, N.SLICES, seed)
+    stack = N.NetworkStack(table, preset.hidden, [N.Learner("all", -2, preset.rate, preset.decay, preset.momentum, seed)])
+    stack.train(preset.epochs)
+    tr = stack.errors()[0]["train"]
+    table.close()
     s = fit.scale(S.TARGET)
     return spark.createDataFrame(
         [(scaler, list(preset.hidden), preset.rate, preset.decay, preset.momentum, preset.epochs, tr["n"], tr["mse"],
-          None if tr["mse"] is None else tr["mse"] * s * s, net.to_struct())],
+          None if tr["mse"] is None else tr["mse"] * s * s, stack.layers(0))],
         "scaler string, hidden array<int>, lr double, decay double, momentum double, epochs int, n_rows bigint, "
         "train_mse double, train_mse_original double, "
         "layers array<struct<weights:array<double>,bias:array<double>,n_in:int,n_out:int>>")
@@ -235,62 +239,61 @@ def trial_id(search_id: int, tag: str, seed: int, k: int, params: dict) -> str:
     return hashlib.sha256(blob.encode()).hexdigest()[:16]
 
 
-def run_search_batch(spark: SparkSession, data_dir: str, log_table: str, max_runs: int | None = None) -> DataFrame:
-    """Run all pending trials of each search and append them to ``log_table``.
+#: Networks that train side by side; a search with more goes through several stacks.
+STACKED = 120
+
+
+def run_search(spark: SparkSession, data_dir: str, specs: DataFrame, log_table: str) -> DataFrame:
+    """Run every trial of the grids in ``specs`` that ``log_table`` lacks, append them to it, and return them.
 
-    Trials that differ only in their epoch count share one training run that
-    is scored at each count, since the rate schedule does not depend on the
-    run length.  ``max_runs`` can bound the shared runs per call; calling again
-    resumes with the trials still pending, and no logged trial is repeated.
+    Trials of one shape train as one stack, each with a network per fold, and those that differ only in
+    their epoch count are the same networks scored at each count.  A stack's trials are logged once
+    it is done, so a search that was interrupted resumes with the others.
     """
-    specs = read_table(spark, data_dir, "search_specs")
     log = spark.read.parquet(log_table)
     pending = R.pending_trials(R.expand_grid(specs), log).join(
-        specs.select("search_id", "dataset_tag", "seed", "n_folds"), "search_id")
-    groups = (pending.groupBy("search_id", "dataset_tag", "seed", "n_folds", "scaler", "lr", "decay", "momentum", "arch")
-              .agg(F.min("trial_idx").alias("first"), F.collect_list(F.struct("trial_idx", "epochs")).alias("todo"))
-              .orderBy("search_id", "first").collect())[:max_runs]
-    results = []
-    for g in groups:
-        k = int(g["n_folds"])
-        data, fits = _regression_folds(spark, data_dir, [g["scaler"]], k, int(g["seed"]))
-        preset = N.MlpPreset(tuple(g["arch"]), g["lr"], g["decay"], g["momentum"], max(t["epochs"] for t in g["todo"]))
-        wanted = {int(t["epochs"]): int(t["trial_idx"]) for t in g["todo"]}
-        scale = fits[g["scaler"]].scale(S.TARGET)
-
-        def score(epoch: int, nets: dict, g=g, data=data, wanted=wanted, scale=scale, k=k):
-            if epoch not in wanted:
-                return
-            errs = [e for e in N.fold_errors(data, nets, group="scaler") if e["split"] == "test"]
-            bad = {e["fold"] for e in errs if not e["finite"]}
-            kept = [e for e in errs if e["fold"] not in bad]
-            n = len(kept)
-            params = {"scaler": g["scaler"], "lr": g["lr"], "decay": g["decay"], "momentum": g["momentum"],
-                      "arch": list(g["arch"]), "epochs": epoch}
-            results.append((trial_id(g["search_id"], g["dataset_tag"], int(g["seed"]), k, params), g["search_id"],
-                            wanted[epoch], g["scaler"], g["lr"], g["decay"], g["momentum"], list(g["arch"]), epoch, n,
-                            float(np.mean([e["mse"] for e in kept]) * scale ** 2) if n else None,
-                            float(np.mean([e["mae"] for e in kept]) * scale) if n else None,
-                            F.current_timestamp()))
-
-        N.train_networks(data, fold="fold", k=k, group="scaler", preset=preset, seed=int(g["seed"]),
-                         checkpoints=sorted(wanted), on_checkpoint=score)
-        if results:
-            now = spark.range(1).select(F.current_timestamp()).first()[0]
-            batch = spark.createDataFrame([(*r[:-1], now) for r in results], LOG_DDL)
-            batch.write.mode("append").parquet(log_table)
-            results.clear()
-    new = spark.read.parquet(log_table).join(log.select("trial_id", "search_id", "trial_idx", "finished_at"),
-                                             ["trial_id", "search_id", "trial_idx", "finished_at"], "left_anti")
-    return new
-
-
-def grid_search_mlp(spark: SparkSession, data_dir: str, log_table: str | None = None, max_runs: int | None = None) -> DataFrame:
+        specs.select("search_id", "dataset_tag", "seed", "n_folds"), "search_id").orderBy("search_id", "trial_idx").toPandas()
+    before = store(log.select("trial_id", "search_id", "trial_idx", "finished_at"), "grid_search/logged")
+    for (search_id, tag, seed, k), of_search in pending.groupby(["search_id", "dataset_tag", "seed", "n_folds"], sort=False):
+        k = int(k)
+        data, fits = _regression_folds(spark, data_dir, sorted(set(of_search.scaler)), k, int(seed))
+        table = TrainingRows(data, N.SLICES, int(seed), fold="fold", group="scaler")
+        for arch, of_shape in of_search.groupby(of_search.arch.map(tuple), sort=False):
+            settings = [((scaler, *map(float, rates)), trials) for (scaler, *rates), trials in
+                        of_shape.groupby(["scaler", "lr", "decay", "momentum"], sort=False)]
+            for at in range(0, len(settings), max(1, STACKED // k)):
+                _run_stack(spark, table, fits, arch, settings[at:at + max(1, STACKED // k)], int(search_id), tag, int(seed), k, log_table)
+        table.close()
+    return spark.read.parquet(log_table).join(before, before.columns, "left_anti")
+
+
+def _run_stack(spark: SparkSession, table: TrainingRows, fits: dict, arch: tuple, settings: list, search_id: int, tag: str,
+               seed: int, k: int, log_table: str) -> None:
+    """Train the networks of ``settings`` side by side and log their trials."""
+    learners = [N.Learner(*key[:1], fold, *key[1:], 1000 * seed + fold) for key, _ in settings for fold in range(k)]
+    stack, results = N.NetworkStack(table, [int(width) for width in arch], learners), []
+    for epochs in sorted({int(e) for _, trials in settings for e in trials.epochs}):
+        stack.train(epochs)
+        errors = stack.errors()
+        for i, ((scaler, lr, decay, momentum), trials) in enumerate(settings):
+            scale = fits[scaler].scale(S.TARGET)
+            # A fold counts where all its predictions are finite, on the rows it learned from too.
+            kept = [e["test"] for e in errors[i * k:(i + 1) * k] if e["test"]["mse"] is not None and e["train"]["mse"] is not None]
+            mse, mae = (float(np.mean([e[m] for e in kept])) if kept else None for m in ("mse", "mae"))
+            for trial in trials[trials.epochs == epochs].itertuples():
+                params = {"scaler": scaler, "lr": lr, "decay": decay, "momentum": momentum, "arch": [int(a) for a in arch], "epochs": epochs}
+                results.append((trial_id(search_id, tag, seed, k, params), search_id, int(trial.trial_idx), *params.values(), len(kept),
+                                mse if mse is None else mse * scale ** 2, mae if mae is None else mae * scale))
+    fields = LOG_DDL.removesuffix(", finished_at timestamp")
+    spark.createDataFrame(results, fields).withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(log_table)
+
+
+def grid_search_mlp(spark: SparkSession, data_dir: str, log_table: str | None = None) -> DataFrame:
     """Finish each checkpointed grid search; return the trials that this logged.
 
     Without ``log_table`` a log for this run is started from the stored trial log.
     """
     if log_table is None:
         log_table = f"{new_run_dir(spark, 'grid_search_mlp')}/trial_log"
-        read_table(spark, data_dir, "search_trials").write.mode("overwrite").parquet(log_table)
-    return run_search_batch(spark, data_dir, log_table, max_runs=max_runs)
+        read_table(spark, data_dir, "search_trials").write.parquet(log_table)
+    return run_search(spark, data_dir, read_table(spark, data_dir, "search_specs"), log_table)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark import schema as S
-from tabspark.operators.cleaning import impute_values, median_fills
+from tabspark.functions import nan_to_null
 from tabspark.operators.datasets import prepare_regression
 from tabspark.operators.evaluation import METRIC_DDL, summarise_folds
 from tabspark.operators.folds import quantile_bins, quantile_folds
-from tabspark.operators.linear import cv_fold_errors, leave_one_out_models, r_factors, least_squares
-from tabspark.operators.scaling import fit_scalers
-from tabspark.plans.common import cleaned
+from tabspark.operators.linear import cross_validate, fold_errors, r_factors, scaling_matrix, solve_from_r
+from tabspark.operators.quantiles import group_quantiles
+from tabspark.operators.scaling import ScalerFit, fit_scalers
+from tabspark.plans.common import cleaned, current
 from tabspark.session import new_run_dir
 
 
@@ -38,16 +40,10 @@ def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of least squares on the whole regression input, per scaler."""
     base = cleaned(spark, data_dir).select(S.KEY, *S.NUMERIC).persist()
     fits = fit_scalers(base, S.SCALERS, S.NUMERIC)
-    union = None
-    for k in S.SCALERS:
-        part = fits[k].transform(base, S.NUMERIC).withColumn("scaler", F.lit(k))
-        union = part if union is None else union.unionByName(part)
-    factors = r_factors(union, S.SORTED_FEATURES, S.TARGET, ["scaler"])
+    factor = r_factors(base, S.SORTED_FEATURES, S.TARGET)[()]
     rows = []
-    from tabspark.operators.linear import solve_from_r
-
     for k in S.SCALERS:
-        w, b = solve_from_r(factors[(k,)])
+        w, b = solve_from_r(factor @ scaling_matrix(fits[k], S.SORTED_FEATURES, S.TARGET))
         rows += [(k, name, float(v)) for name, v in zip(S.SORTED_FEATURES, w)] + [(k, "bias", b)]
     base.unpersist()
     return spark.createDataFrame(rows, "scaler string, term string, coefficient double")
@@ -67,22 +63,13 @@ def cv_least_squares(spark: SparkSession, data_dir: str, k: int = 10, bins: int
     """Ten-fold least squares on quantile folds under each scaler.
 
     Passes over the data: medians, bin edges, fold ranking, scaler statistics,
-    one pass for every fold's R factor under all scalers, and one scoring pass
-    per scaler.  None of them grows with ``k``.
+    one for every fold's R factor and one that scores all models.  None of them
+    grows with ``k`` or the number of scalers.
     """
     folded = _folded(spark, data_dir, k, bins, seed)
     fits = fit_scalers(folded, S.SCALERS, S.NUMERIC)
-    scaled = {kind: fits[kind].transform(folded, S.NUMERIC) for kind in S.SCALERS}
-    union = None
-    for kind, df in scaled.items():
-        part = df.withColumn("scaler", F.lit(kind))
-        union = part if union is None else union.unionByName(part)
-    factors = r_factors(union, S.SORTED_FEATURES, S.TARGET, ["scaler", "fold"])
-    rows = []
-    for kind in S.SCALERS:
-        models = leave_one_out_models(factors, k, prefix=(kind,))
-        errs = cv_fold_errors(scaled[kind], models, S.SORTED_FEATURES, S.TARGET)
-        rows += summarise_folds(errs, kind, fits[kind].scale(S.TARGET))
+    errors = cross_validate(folded, fits, S.SORTED_FEATURES, S.TARGET, k)
+    rows = [row for kind in S.SCALERS for row in summarise_folds(errors[kind], kind, fits[kind].scale(S.TARGET))]
     folded.unpersist()
     return spark.createDataFrame(rows, METRIC_DDL)
 
@@ -91,31 +78,32 @@ def leakage_free_cv_least_squares(spark: SparkSession, data_dir: str, k: int = 1
                                   seed: int = 0) -> DataFrame:
     """Ten-fold least squares whose medians and scalers see only training rows.
 
-    Bins and folds come from the fully cleaned target.  For fold ``i`` the
-    medians and standard-scaler parameters are computed on the other folds and
-    applied to both splits; all of them come from grouped aggregates, one job
-    per fold.
+    Bins and folds come from the fully cleaned target.  Every row is repeated for each
+    held-out fold, with that fold's own medians, so that each step is one pass for all folds.
     """
-    from tabspark.functions import nan_to_null
-    from tabspark.plans.common import current
-
     folded = _folded(spark, data_dir, k, bins, seed).select(S.KEY, "fold")
-    raw = current(spark, data_dir).select(S.KEY, *S.NUMERIC).join(folded, S.KEY).persist()
+    raw = current(spark, data_dir).select(S.KEY, *[nan_to_null(c).alias(c) for c in S.NUMERIC]).join(folded, S.KEY).persist()
+    tries = raw.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    training = F.col("fold") != F.col("held_out")
+    medians = group_quantiles(tries.where(training), "held_out", S.NUMERIC, [0.5])
+    fills = {c: F.array(*[F.lit(medians[i][c][0]).cast("double") for i in range(k)]) for c in S.NUMERIC}
+    filled = tries.select("fold", "held_out", *[F.coalesce(F.col(c), fills[c][F.col("held_out")]).alias(c) for c in S.NUMERIC])
+    moments = {row["held_out"]: row for row in filled.where(training).groupBy("held_out").agg(
+        *[of(c).alias(f"{name}_{c}") for c in S.NUMERIC for name, of in (("mean", F.avg), ("deviation", F.stddev_pop))]).collect()}
+    fits = [ScalerFit("standard", {c: (moments[i][f"mean_{c}"], moments[i][f"deviation_{c}"] or 1.0) for c in S.NUMERIC}) for i in range(k)]
+    factors = r_factors(filled.where(training), S.SORTED_FEATURES, S.TARGET, ["held_out"])
+    models = {}
+    for i, fit in enumerate(fits):
+        scaling = scaling_matrix(fit, S.SORTED_FEATURES, S.TARGET)
+        w, b = solve_from_r(factors[(i,)] @ scaling)
+        models[(i,)] = scaling @ np.array([*w, b, -1.0])
+    split = (2 * F.col("held_out") + training.cast("int")).alias("split")
+    errors = fold_errors(filled.select(*S.NUMERIC, split), S.SORTED_FEATURES, S.TARGET, models, "split")
     rows = []
-    for i in range(k):
-        train = raw.filter(F.col("fold") != i)
-        fills = median_fills(train, S.NUMERIC)
-        filled = impute_values(raw, fills)
-        fit = fit_scalers(filled.filter(F.col("fold") != i), ["standard"], S.NUMERIC)["standard"]
-        scaled = fit.transform(filled, S.NUMERIC)
-        factors = r_factors(scaled.filter(F.col("fold") != i), S.SORTED_FEATURES, S.TARGET)
-        from tabspark.operators.linear import solve_from_r
-
-        model = {i: solve_from_r(factors[()])}
-        errs = cv_fold_errors(scaled, model, S.SORTED_FEATURES, S.TARGET)
-        s = fit.scale(S.TARGET)
-        for e in errs:
-            rows.append({**e, "scale": s})
+    for i, fit in enumerate(fits):
+        for name, part in (("test", 2 * i), ("train", 2 * i + 1)):
+            n, sq, ab = errors[(i,)][part]
+            rows.append({"split": name, "mse": sq / n, "mae": ab / n, "scale": fit.scale(S.TARGET)})
     raw.unpersist()
     out = []
     for split in ("train", "test"):
@@ -126,6 +114,5 @@ def leakage_free_cv_least_squares(spark: SparkSession, data_dir: str, k: int = 1
             mses = [r["mse"] * a for r, a in zip(fs, f2)]
             maes = [r["mae"] * a for r, a in zip(fs, f1)]
             out.append((split, units, sum(mses) / len(mses), sum(maes) / len(maes), min(mses), min(maes), len(fs)))
-    _ = nan_to_null
     return spark.createDataFrame(out, "split string, units string, mean_mse double, mean_mae double, "
                                       "min_mse double, min_mae double, n_folds int")
