@@ -281,3 +281,9 @@ def test_url_rules_and_host_reputation(spark):
         d.selectExpr("text AS host", "1 AS bad")))])
 def test_empty_tables_give_empty_results(empty, operator):
     assert operator(empty).count() == 0
+
+
+def test_exact_copies_of_a_very_long_text(spark):
+    long = spark.range(3).select(F.col("id").alias("doc_id"), F.expr("repeat('some words  ', 1700000) || if(id = 2, 'x', '')").alias("text"))
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(long).collect()) == [
+        (0, 0, 2), (1, 0, 2), (2, 2, 1)]
