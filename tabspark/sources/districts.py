@@ -134,27 +134,44 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return _latest_by(revs, [S.KEY], [F.col("revised_at"), F.col("revision_id")])
 
 
-def merge_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Apply the winning revision of each block to a current-state table.
+#: What the current table keeps beside a block's row: the revision that made it, and whether that deleted it.
+REVISION_STATE = ["revised_at", "revision_id", "deleted"]
+
 
-    ``base`` has one row per block with ``updated_at``; the result has the same
-    shape.  A delete removes the block, an upsert replaces the ten study
-    columns (NULLs included) and sets ``updated_at`` to its ``received_at``;
-    ``county_id`` stays from the base and is NULL for a new block.  Both sides
-    hold one row per key, so the full outer join shuffles evenly.
+def merge_state(state: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Apply revisions to a current-state table that remembers each block's revision.
+
+    ``state`` has one row per block, ``updated_at`` and ``REVISION_STATE``; so has the result.  A block's
+    latest revision counts, by ``revised_at`` and then ``revision_id``, whether it comes with ``revisions``
+    or came earlier.  A delete marks the block as deleted, an upsert replaces the ten study columns (NULLs
+    included), and ``updated_at`` becomes the revision's ``received_at``; ``county_id`` stays and is NULL
+    for a new block.  Both sides hold one row per key, so the full outer join shuffles evenly.
     """
-    win = winning_revisions(revisions).select(
-        S.KEY, "op", "received_at", *[F.col(c).alias(f"_r_{c}") for c in S.STUDY_COLUMNS])
-    merged = base.join(win, S.KEY, "full_outer")
-    has_rev = F.col("op").isNotNull()
-    out = merged.filter(~has_rev | (F.col("op") != "delete")).select(
-        S.KEY,
-        F.col(S.COUNTY),
-        *[F.when(has_rev, nan_to_null(F.col(f"_r_{c}")) if c != S.CATEGORY else F.col(f"_r_{c}"))
-          .otherwise(F.col(c)).alias(c) for c in S.STUDY_COLUMNS],
-        F.when(has_rev, F.col("received_at")).otherwise(F.col(S.UPDATED_AT)).alias(S.UPDATED_AT),
-    )
-    return out
+    win = winning_revisions(revisions).select(S.KEY, F.struct(
+        "revised_at", "revision_id", (F.col("op") == "delete").alias("deleted"), F.col("received_at").alias(S.UPDATED_AT),
+        *[nan_to_null(c).alias(c) if c != S.CATEGORY else F.col(c) for c in S.STUDY_COLUMNS]).alias("new"))
+    newer = F.col("new").isNotNull() & F.coalesce(
+        F.struct("new.revised_at", "new.revision_id") > F.when(F.col("revision_id").isNotNull(), F.struct("revised_at", "revision_id")),
+        F.lit(True))
+    changed = [*S.STUDY_COLUMNS, S.UPDATED_AT, *REVISION_STATE]
+    return state.join(win, S.KEY, "full_outer").select(
+        S.KEY, S.COUNTY, *[F.when(newer, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in changed])
+
+
+def without_revisions(current: DataFrame) -> DataFrame:
+    """A current-state table whose rows come from no revision."""
+    return current.select("*", F.lit(None).cast("timestamp").alias("revised_at"), F.lit(None).cast("bigint").alias("revision_id"),
+                          F.lit(False).alias("deleted"))
+
+
+def visible(state: DataFrame) -> DataFrame:
+    """The blocks that are not deleted, without the record of their revisions."""
+    return state.where(~F.col("deleted")).drop(*REVISION_STATE)
+
+
+def merge_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Apply the latest revision of each block to ``base``, one row per block with ``updated_at``."""
+    return visible(merge_state(without_revisions(base), revisions))
 
 
 def as_current_table(districts_current: DataFrame) -> DataFrame:
@@ -177,26 +194,35 @@ def districts_as_of(districts: DataFrame, revisions: DataFrame, instant) -> Data
     return merge_revisions(as_current_table(base), revs)
 
 
+def _latest_version(spark: SparkSession, table: str, complete: bool = True) -> int | None:
+    """The newest version, or the newest that was written to its end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*" + "/_SUCCESS" * complete)
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [f.getPath().getParent() if complete else f.getPath() for f in found]
+    return max((int(folder.getName().removeprefix("version=")) for folder in folders), default=None)
+
+
+def read_current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The blocks of the current table at ``table``."""
+    return visible(spark.read.parquet(f"{table}/version={_latest_version(spark, table)}"))
+
+
 def merge_into_table(spark: SparkSession, table: str, revisions: DataFrame,
                      initial: DataFrame | None = None) -> DataFrame:
-    """Merge revisions into the current-state Parquet table at ``table`` in place.
+    """Merge revisions into the current-state table at ``table`` and return its blocks.
 
-    The table is created from ``initial`` when it does not exist yet.  The merged
-    state is checkpointed to the reliable checkpoint folder before the table is
-    overwritten, which cuts the read-from-self lineage.  Merging the same
-    revisions again leaves the table unchanged, because every winning revision
-    simply supersedes the row it already produced.
+    The table starts from ``initial`` when it does not exist yet.  Each merge writes a new version beside the
+    one it reads, and readers take the newest version that is complete, so a merge that fails leaves the
+    table as it was.  Older versions stay until whoever runs the table removes them.  The table keeps every
+    block's latest revision, deletes included: revisions may come in any order over any number of
+    merges, and merging some of them again changes nothing.
     """
-    from tabspark.session import checkpoint_root
-
-    checkpoint_root(spark)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    version = _latest_version(spark, table)
+    if version is None:
         if initial is None:
             raise ValueError(f"no current table at {table} and no initial rows given")
-        initial.write.mode("overwrite").parquet(table)
-    current = spark.read.parquet(table)
-    merged = merge_revisions(current, revisions).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+        state = without_revisions(initial)
+    else:
+        state = spark.read.parquet(f"{table}/version={version}")
+    merge_state(state, revisions).write.parquet(f"{table}/version={(_latest_version(spark, table, complete=False) or 0) + 1}")
+    return read_current_table(spark, table)

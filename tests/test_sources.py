@@ -72,6 +72,25 @@ def test_merge_revisions_latest_revision_wins_and_is_idempotent(spark, tmp_path)
     assert first == again == out
 
 
+def test_an_older_revision_in_a_later_feed_changes_nothing(spark, tmp_path):
+    base = SD.as_current_table(SD.dedupe_districts(_districts(spark, [_row(1), _row(2), _row(3)])))
+    day = dt.timedelta(days=1)
+    newer = [_rev(20, 1, value=999.0, revised=T1 + day), _rev(21, 2, op="delete", revised=T1 + day)]
+    older = [_rev(10, 1, value=111.0), _rev(11, 2, value=222.0), _rev(12, 3, value=333.0)]
+    tables = []
+    for i, feeds in enumerate([[newer, older], [older, newer], [newer + older], [newer, older, older, newer]]):
+        for feed in feeds:
+            found = SD.merge_into_table(spark, str(tmp_path / str(i)), spark.createDataFrame(feed, REV_DDL), initial=base)
+        tables.append({r.block_id: r for r in found.collect()})
+    assert all(table == tables[0] for table in tables)
+    assert {block: r.median_house_value for block, r in tables[0].items()} == {1: 999.0, 3: 333.0}
+    # What an interrupted merge leaves behind is passed over.
+    (tmp_path / "0" / "version=3").mkdir()
+    # A block that comes back keeps its county.
+    back = SD.merge_into_table(spark, str(tmp_path / "0"), spark.createDataFrame([_rev(30, 2, value=5.0, revised=T1 + 2 * day)], REV_DDL))
+    assert back.where("block_id = 2").first().county_id == 1
+
+
 def test_as_of_after_everything_equals_full_merge(spark, sf001):
     d = read_table(spark, sf001, "districts")
     r = read_table(spark, sf001, "district_revisions")
