@@ -19,7 +19,7 @@ from tabspark.operators import search as R
 from tabspark.operators.blocks import TrainingRows
 from tabspark.operators.linear import array_fold_errors, leave_one_out_models, r_factors
 from tabspark.operators.perceptron import train_perceptrons
-from tabspark.operators.scaling import fit_scalers
+from tabspark.operators.scaling import fit_scalers, scaler_fit_frame
 from tabspark.plans.common import current
 from tabspark.plans.preparation import cleaned_table
 from tabspark.session import materialize, new_run_dir, store
@@ -297,3 +297,49 @@ def grid_search_mlp(spark: SparkSession, data_dir: str, log_table: str | None =
         log_table = f"{new_run_dir(spark, 'grid_search_mlp')}/trial_log"
         read_table(spark, data_dir, "search_trials").write.parquet(log_table)
     return run_search(spark, data_dir, read_table(spark, data_dir, "search_specs"), log_table)
+
+
+WINNER_DDL = "block_id bigint, search_id bigint, trial_idx bigint, predicted_value double"
+
+
+def train_search_winner(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train the best trial of all grid searches on every cleaned district and predict each district's house value.
+
+    The folder ``out`` gets the trained network with its settings (``network``) and the scalers of its inputs and
+    target (``scalers``), which is all that scoring needs.  Of trials with equal errors the one of the smallest
+    search wins.  Without any finished trial there are no rows; training that diverges is an error.
+    """
+    winner = R.best_trial(R.latest_trial_results(read_table(spark, data_dir, "search_trials"))).orderBy("test_mse", "search_id").first()
+    if winner is None:
+        return spark.createDataFrame([], WINNER_DDL)
+    spec = read_table(spark, data_dir, "search_specs").where(F.col("search_id") == winner.search_id).select("seed").first()
+    seed = spec.seed if spec else 0
+    prepared, fit = D.prepare_regression(cleaned_table(spark, data_dir).select(S.KEY, *S.NUMERIC), [winner.scaler])[winner.scaler]
+    prepared = materialize(prepared)
+    table = TrainingRows(prepared, N.SLICES, seed)
+    stack = N.NetworkStack(table, winner.arch, [N.Learner("all", -2, winner.lr, winner.decay, winner.momentum, seed)])
+    stack.train(winner.epochs)
+    error = stack.errors()[0]["train"]["mse"]
+    table.close()
+    if error is None:
+        raise ArithmeticError(f"the network of search {winner.search_id}, trial {winner.trial_idx}, diverged on the whole table")
+
+    out = out or new_run_dir(spark, "train_search_winner")
+    settings = ["search_id", "trial_idx", "scaler", "lr", "decay", "momentum", "arch", "epochs"]
+    spark.createDataFrame([(*[winner[c] for c in settings], seed, S.SORTED_FEATURES, error, stack.layers(0))],
+                          "search_id bigint, trial_idx bigint, scaler string, lr double, decay double, momentum double, arch array<int>, "
+                          "epochs int, seed int, feature_names array<string>, train_mse double, "
+                          "layers array<struct<weights:array<double>,bias:array<double>,n_in:int,n_out:int>>").write.parquet(f"{out}/network")
+    scaler_fit_frame(spark, {winner.scaler: fit}).write.parquet(f"{out}/scalers")
+
+    layers, scale, center = N.unstacked(stack.weights, stack.sizes), fit.scale(S.TARGET), fit.center(S.TARGET)
+
+    def predicted(batches):
+        for batch in batches:
+            if len(batch):
+                found = N.predictions(layers, np.stack(batch["features"].to_numpy()))[0][0]
+                yield batch[[S.KEY]].assign(predicted_value=found * scale + center)
+
+    return prepared.select(S.KEY, "features").mapInPandas(predicted, "block_id bigint, predicted_value double").select(
+        S.KEY, F.lit(winner.search_id).cast("bigint").alias("search_id"), F.lit(winner.trial_idx).cast("bigint").alias("trial_idx"),
+        "predicted_value")
