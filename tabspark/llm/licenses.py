@@ -70,26 +70,26 @@ def _templates(spark: SparkSession) -> DataFrame:
 def license_spans(docs: DataFrame) -> DataFrame:
     """Every place where a license template stands in a text.
 
-    Returns ``doc_id``, ``n_words``, ``template``, ``label``, ``exact``, ``first`` and ``last`` (the
-    span's first and last word, from 0) and ``coverage``; a document without any has one row with a
-    null template.  Rows with equal doc_id are read as one document with all their spans; null texts
-    have no words.  Columns other than doc_id and text are ignored.
+    Returns ``row`` (a number for each row of ``docs``), ``doc_id``, ``n_words``, ``template``, ``label``,
+    ``exact``, ``first`` and ``last`` (the span's first and last word, from 0) and ``coverage``; a text
+    without any has one row with a null template.  Rows that repeat a doc_id or have none are read each
+    for itself; null texts have no words.  Columns other than doc_id and text are ignored.
     """
     # The templates above are the whole broadcast side, so its size is fixed.
     templates = F.broadcast(_templates(docs.sparkSession))
-    grams = _grams(docs.select("doc_id", words(F.col("text")).alias("words")))
+    grams = _grams(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("words")))
     # A shared hash is a vote only if the words are the same.  The row at 0 stays for its document.
     vote = F.col("w0").eqNullSafe(F.col("t0")) & F.col("w1").eqNullSafe(F.col("t1")) & F.col("w2").eqNullSafe(F.col("t2"))
     votes = (grams.join(templates, "gram", "left").withColumn("vote", vote)
              .where("vote OR coalesce(at, 0) = 0")
              .withColumns({c: F.when(F.col("vote"), F.col(c)) for c in ("template", "label", "exact", "grams")})
-             .groupBy("doc_id", F.size("words").alias("n_words"), "template", "label", "exact", "grams",
+             .groupBy("row", "doc_id", F.size("words").alias("n_words"), "template", "label", "exact", "grams",
                       (F.col("at") - F.col("template_at")).alias("diagonal"))
              .agg(F.count("template").alias("votes"), F.min("at").alias("first"), (F.max("at") + 2).alias("last")))
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.when(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT), 1).otherwise(0)
     return (votes.withColumn("apart", apart).withColumn("cluster", F.sum("apart").over(along))
-            .groupBy("doc_id", "template", "label", "exact", "grams", "cluster")
+            .groupBy("row", "doc_id", "template", "label", "exact", "grams", "cluster")
             .agg(F.max("n_words").alias("n_words"), F.sum("votes").alias("votes"), F.min("first").alias("first"),
                  F.max("last").alias("last"))
             .withColumn("coverage", F.when(F.col("votes") > F.col("grams"), 1.0).otherwise(F.col("votes") / F.col("grams")))
@@ -97,24 +97,29 @@ def license_spans(docs: DataFrame) -> DataFrame:
             .withColumn("found", F.when(F.col("exact"), F.col("votes") == F.col("grams"))
                         .otherwise((F.col("coverage") >= MIN_COVERAGE)
                                    & (F.col("last") - F.col("first") < 1.5 * (F.col("grams") + 2))))
-            .select("doc_id", "n_words", "template", "label", "exact", "first", "last", "coverage", "found"))
+            .select("row", "doc_id", "n_words", "template", "label", "exact", "first", "last", "coverage", "found"))
 
 
-def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licenses named in each corpus document: where, which, and how surely.
+def name_licenses(docs: DataFrame) -> DataFrame:
+    """Licenses named in each of ``docs``: where, which, and how surely; one row per row.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the fixed phrases; ``labels``
     has those of longer notices too; ``score`` is the best share of a template that was found.
     """
-    spans = license_spans(spark.read.parquet(table_path(data_dir, "documents")))
+    spans = license_spans(docs)
     found, base = F.col("found"), F.col("found") & F.col("exact")
 
     def joined(which: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
 
-    return spans.groupBy("doc_id").agg(
+    return spans.groupBy("row", "doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"), F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("first"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("first"))).cast("long").alias("last_word"),
         joined(base).alias("base_labels"), joined(found).alias("labels"),
-        F.coalesce(F.max("coverage"), F.lit(0.0)).alias("score"))
+        F.coalesce(F.max("coverage"), F.lit(0.0)).alias("score")).drop("row")
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named in each corpus document."""
+    return name_licenses(spark.read.parquet(table_path(data_dir, "documents")))

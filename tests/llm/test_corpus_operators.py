@@ -287,3 +287,25 @@ def test_exact_copies_of_a_very_long_text(spark):
     long = spark.range(3).select(F.col("id").alias("doc_id"), F.expr("repeat('some words  ', 1700000) || if(id = 2, 'x', '')").alias("text"))
     assert sorted((r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(long).collect()) == [
         (0, 0, 2), (1, 0, 2), (2, 2, 1)]
+
+
+def test_license_phrases_match_a_search_of_every_place(spark):
+    rng = random.Random(11)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    few = sorted({word for phrase in phrases for word in phrase.split()} | {"é", "x1"})
+    texts = [None, "", "--"]
+    for _ in range(150):
+        parts = [rng.choice([*phrases, rng.choice(few), rng.choice(few)]) for _ in range(rng.randrange(1, 15))]
+        texts.append(rng.choice([" ", "-", ".\n"]).join(parts).replace(" ", rng.choice([" ", "_", "  "])).title())
+    texts += texts[-9:]
+    rows = [(None if i == 9 else i // 2, text) for i, text in enumerate(texts)] + [(3, texts[7])] * 2
+
+    def searched(doc_id, text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = [(i, label) for phrase, label in phrases.items() for i in range(len(words))
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        first = [i for i, _ in places]
+        return (doc_id, len(words), len(places), min(first, default=None), max(first, default=None), ",".join(sorted({l for _, l in places})))
+
+    found = licenses.name_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).drop("labels", "score")
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted((searched(*row) for row in rows), key=repr)
