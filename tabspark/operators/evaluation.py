@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabspark import schema as S
 from tabspark.functions import is_finite
 
 METRIC_DDL = "scaler string, split string, units string, mean_mse double, mean_mae double, " \
@@ -54,6 +55,21 @@ def cv_summary(pred: DataFrame) -> DataFrame:
         F.count_if(kept).cast("int").alias("n_folds"))
 
 
+def county_error_profile(pred: DataFrame, districts: DataFrame) -> DataFrame:
+    """Test errors of regression models per run and county; a positive ``mean_error`` means overvaluation.
+
+    ``districts`` has one row per block.  Folds that diverged are left out, and so are rows without a
+    prediction or a finite true value.  Blocks that ``districts`` lacks form a group without a county.
+    """
+    rows = pred.where((F.col("split") == "test") & (F.col("model") != "perceptron") & F.col("y_pred").isNotNull() & is_finite("y_true"))
+    e = F.col("y_pred") - F.col("y_true")
+    return (rows.join(diverged_folds(pred), ["run_id", "fold"], "left_anti")
+            .join(districts.select(S.KEY, S.COUNTY), S.KEY, "left")
+            .groupBy("run_id", S.COUNTY).agg(
+                F.max("model").alias("model"), F.max("scaler").alias("scaler"), F.count(F.lit(1)).alias("n_rows"),
+                F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("mean_error")))
+
+
 def model_comparison(pred: DataFrame) -> DataFrame:
     """Regression models and scalers by mean test error over runs, best first."""
     s = cv_summary(pred).filter((F.col("split") == "test") & (F.col("model") != "perceptron"))

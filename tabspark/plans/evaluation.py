@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.operators import evaluation as E
+from tabspark.plans.common import current
+from tabspark.plans.preparation import CURRENT_DISTRICTS_SQL
 from tabspark.sources.tables import read_table
 
 
@@ -32,6 +34,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.model_comparison(_pred(spark, data_dir))
 
 
+def county_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the regression models go wrong: test errors and over- or undervaluation per run and county."""
+    return E.county_error_profile(_pred(spark, data_dir), current(spark, data_dir))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 _FINITE = "isfinite(y_pred)"
@@ -60,3 +67,11 @@ WITH s AS ({CV_SUMMARY_SQL}),
 g AS (SELECT model, scaler, count(*) AS n_runs, avg(mean_mse) AS test_mse, avg(mean_mae) AS test_mae
       FROM s WHERE split = 'test' AND model <> 'perceptron' GROUP BY model, scaler)
 SELECT *, CAST(rank() OVER (ORDER BY test_mse ASC NULLS LAST) AS INTEGER) AS rank FROM g"""
+
+COUNTY_ERROR_PROFILE_SQL = f"""
+SELECT run_id, county_id, max(model) AS model, max(scaler) AS scaler, count(*) AS n_rows,
+  avg((y_pred - y_true) * (y_pred - y_true)) AS mse, avg(abs(y_pred - y_true)) AS mae, avg(y_pred - y_true) AS mean_error
+FROM fold_predictions p LEFT JOIN (SELECT block_id, county_id FROM ({CURRENT_DISTRICTS_SQL})) c USING (block_id)
+WHERE split = 'test' AND model <> 'perceptron' AND y_pred IS NOT NULL AND isfinite(y_true)
+  AND NOT EXISTS (SELECT 1 FROM ({DIVERGED_FOLDS_SQL}) d WHERE d.run_id = p.run_id AND d.fold = p.fold)
+GROUP BY run_id, county_id"""
