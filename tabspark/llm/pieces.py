@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tabspark.session import ship_package, table_path
 
@@ -32,6 +33,8 @@ REMEMBERED, INDEXED_CHARS = 400_000, 1 << 20
 #: Stretches beyond this length would need too many rounds; a queue of edges takes them one by one.
 LONG_STRETCH = 256
 PREFIX = 3
+#: Stands between words; beyond all code points, so it is in no text and no piece.
+GAP = 0x110000
 
 
 class PieceTable:
@@ -52,8 +55,9 @@ class PieceTable:
         self.chars = np.zeros((len(long), self.width), np.uint32)
         for row, i in enumerate(long):
             self.chars[row, :self.sizes[row]] = np.frombuffer(pieces[i].encode("utf-32-le"), np.uint32)
-        self.text = {i: model.id_to_piece(i) for i in range(len(model))}
-        self.bytes_of = {i: b for b, i in enumerate(self.raw)}
+        self.spelled = [model.id_to_piece(i).replace(BLANK, " ").encode() for i in range(len(model))]
+        for byte, i in enumerate(self.raw):
+            self.spelled[i] = bytes([byte])
 
     def _suffix_keys(self, chars: np.ndarray) -> list[np.ndarray]:
         """For each row of up to ``width`` characters, integers that compare as the row does."""
@@ -63,7 +67,7 @@ class PieceTable:
         return [(padded[:, i] << np.uint64(42)) | (padded[:, i + 1] << np.uint64(21)) | padded[:, i + 2] for i in range(0, wide, PREFIX)]
 
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All occurrences of pieces in ``text`` (code points, 0 between words): start and piece row."""
+        """All occurrences of pieces in ``text`` (code points, ``GAP`` between words): start and piece row."""
         n = len(text)
         padded = np.r_[text, np.zeros(self.width + PREFIX, np.uint32)].astype(np.uint64)
         three = (padded[:-2] << np.uint64(42)) | (padded[1:-1] << np.uint64(21)) | padded[2:]
@@ -123,10 +127,11 @@ class PieceTable:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word, as 32-bit integers."""
-        text = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le", "replace"), np.uint32)
         sizes = np.array([len(w) for w in words])
-        # Each word is followed by a zero, which is in no piece.
         begins = np.cumsum(sizes + 1) - sizes - 1
+        text = np.full(sizes.sum() + len(words), GAP, np.uint32)
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
+        text[np.arange(len(chars)) + np.repeat(np.arange(len(words)), sizes)] = chars
         start, row = self.edges(text)
         end = start + self.sizes[row]
         spans = np.zeros(len(text) + 1, np.int64)
@@ -164,11 +169,11 @@ class PieceTable:
             keep[best] = False
             start, end, row, stretch = start[keep], end[keep], row[keep], stretch[keep]
         opens = np.r_[following[:len(text)] <= len(text), True]
-        alone = opens[:-1] & (piece < 0)
+        alone = opens[:-1] & (piece < 0) & (text != GAP)
         points, back = np.unique(text[alone], return_inverse=True)
         known = np.array([self.single.get(chr(c), -1) for c in points])
         piece[alone] = known[back]
-        kept = np.flatnonzero(opens[:-1] & (text != 0))
+        kept = np.flatnonzero(opens[:-1] & (text != GAP))
         ids = piece[kept]
         unknown = np.flatnonzero(ids < 0)
         if len(unknown):
@@ -209,17 +214,7 @@ class PieceTable:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the blank that encoding puts in front."""
-        parts, raw = [], bytearray()
-        for i in ids:
-            if i in self.bytes_of:
-                raw.append(self.bytes_of[i])
-                continue
-            if raw:
-                parts.append(raw.decode("utf-8", "replace"))
-                raw.clear()
-            parts.append(self.text[i])
-        parts.append(raw.decode("utf-8", "replace"))
-        return "".join(parts).replace(BLANK, " ").removeprefix(" ")
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 @cache
@@ -253,7 +248,8 @@ def _encode_rows(path: str):
                 ids = [b"".join(map(known.__getitem__, text)) for text in texts]
                 ends = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends), flat)})
+                yield pa.record_batch({name: batch.column(name) for name in batch.schema.names if name != "text"}
+                                      | {"ids": pa.ListArray.from_arrays(pa.array(ends), flat)})
     return rows
 
 
@@ -261,18 +257,19 @@ def _model_path(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids``, the SentencePiece ids of each whole text.
+def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``ids``, the SentencePiece ids of each whole text.
 
-    Null and empty texts have none.  Each row is encoded for itself; columns other than doc_id and
-    text are ignored.  ``tokenizer_dir`` holds the model on every executor, by default ``TOKENIZER_DIR``.
+    Null and empty texts have none.  Each row is encoded for itself; all other columns are ignored.
+    ``tokenizer_dir`` holds the model on every executor, by default ``TOKENIZER_DIR``.
     """
     ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(_encode_rows(_model_path(tokenizer_dir)), "doc_id long, ids array<int>")
+    schema = StructType([*docs.select(*keep).schema, StructField("ids", ArrayType(IntegerType()))])
+    return docs.select(*keep, "text").mapInArrow(_encode_rows(_model_path(tokenizer_dir)), schema)
 
 
-def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id`` and ``text`` from ``ids``; null ids are an empty text.
+def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``text``, read back from ``ids``; null ids are an empty text.
 
     Encoding keeps texts as they are, but for the block character U+2581, which stands for a blank.
     """
@@ -282,11 +279,15 @@ def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = piece_table(path).decode
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch.column("doc_id"),
-                                   "text": pa.array([decode(ids.as_py() or []) for ids in batch.column("ids")], pa.string())})
-    return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id long, text string")
+            texts = [decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column("ids")]
+            yield pa.record_batch({name: batch.column(name) for name in keep} | {"text": pa.array(texts, pa.string())})
+    schema = StructType([*encoded.select(*keep).schema, StructField("text", StringType())])
+    return encoded.select(*dict.fromkeys([*keep, "ids"])).mapInArrow(rows, schema)
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SentencePiece ids of every corpus document."""
-    return encode_texts(spark.read.parquet(table_path(data_dir, "documents"))).select("doc_id", F.size("ids").alias("n_ids"), "ids")
+    """SentencePiece ids of every corpus document, and whether decoding them gives its text again (``restored``)."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    decoded = decode_ids(encode_texts(docs, keep=("doc_id", "text_sha256")), keep=("doc_id", "text_sha256", "ids"))
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", (F.sha2("text", 256) == F.col("text_sha256")).alias("restored"))

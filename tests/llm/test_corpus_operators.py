@@ -80,6 +80,29 @@ def test_near_copies_match_all_pairs(corpus):
         i: (len(s), part[i], part[i] == i) for i, s in sets.items()}
 
 
+def test_near_copies_judge_rows_that_repeat_a_doc_id_by_their_own_text(spark):
+    rng = random.Random(8)
+    first, second = _text(rng, 90), _text(rng, 90)
+    rows = [(7, first), (7, second), (7, second), (3, first + " end"), (9, "start " + second), (None, first), (None, None)]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found), key=repr) == sorted(
+        [(7, 86, 3, False), (7, 86, 7, True), (7, 86, 7, True), (3, 87, 3, True), (9, 87, 7, False),
+         (None, 86, None, True), (None, 0, None, True)], key=repr)
+
+
+def test_signatures_do_not_depend_on_how_many_shingles_are_taken_at_once(monkeypatch):
+    data = np.frombuffer(_text(random.Random(6), 3000).encode(), np.uint8)
+    at = np.array([0, 40, 40, 9000, len(data)])
+
+    def signed():
+        return minhash._signatures(minhash._shingle_sets(data, at, 5), 128)
+
+    whole = signed()
+    monkeypatch.setattr(minhash, "SIGNED_SHINGLES", 100)
+    monkeypatch.setattr(minhash, "SLICE_BYTES", 50)
+    assert (signed() == whole).all()
+
+
 def test_tiles_find_a_link_to_every_other_component():
     import pandas as pd
 
@@ -173,6 +196,17 @@ def test_pieces_equal_the_library_and_decode_back(corpus):
     assert {r.doc_id: r.text for r in pieces.decode_ids(encoded).collect()} == {i: t or "" for i, t, *_ in rows}
 
 
+def test_texts_with_nul_and_other_rare_characters_are_encoded_as_the_library_does(spark, tmp_path):
+    import sentencepiece
+
+    texts = ["a\0b", "\0", "\0\0 words \0", "tab\tline\nend", "\U0010ffff x", None, "", "two  blanks ", "block \u2581 character"]
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_ids, r.ids, r.restored) for r in pieces.encode_documents(spark, str(tmp_path)).collect()}
+    ids = [model.encode(t or "") for t in texts]
+    assert found == {i: (len(x), x, "\u2581" not in (texts[i] or "")) for i, x in enumerate(ids)}
+
+
 def test_license_places(spark):
     texts = ["Under the MIT License; under the mit license.", "cc-by-nc", "under the mit", None,
              "you may not use this file, except in full compliance with the License", "CC BY NC cc by nc"]
