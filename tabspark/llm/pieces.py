@@ -279,7 +279,7 @@ def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None, keep: tuple
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = piece_table(path).decode
         for batch in batches:
-            texts = [decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column("ids")]
+            texts = [decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")]
             yield pa.record_batch({name: batch.column(name) for name in keep} | {"text": pa.array(texts, pa.string())})
     schema = StructType([*encoded.select(*keep).schema, StructField("text", StringType())])
     return encoded.select(*dict.fromkeys([*keep, "ids"])).mapInArrow(rows, schema)
