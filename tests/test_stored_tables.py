@@ -15,7 +15,7 @@ def _stored_bytes(spark):
                for name in names)
 
 
-@pytest.mark.parametrize("job", [models.cv_kernel_least_squares])
+@pytest.mark.parametrize("job", [models.kernel_pca_scores, models.cv_kernel_least_squares])
 def test_kernel_components_are_not_stored(spark, sf001, job):
     before = _stored_bytes(spark)
     job(spark, sf001).collect()
