@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tabspark.operators import mlp as N
 from tabspark.plans.models import LOG_DDL, run_search, train_search_winner
 
 SPEC = ("search_id long, dataset_tag string, seed int, n_folds int, scalers array<string>, learning_rates array<double>, "
@@ -58,3 +59,15 @@ def test_a_winner_that_diverges_is_an_error(spark, sf001, tmp_path):
 
 def test_no_finished_trial_gives_no_rows(spark, sf001, tmp_path):
     assert train_search_winner(spark, folder_with_trials(spark, sf001, tmp_path, [(1, 1, 0.1, float("nan"))])).count() == 0
+
+
+def test_searches_with_equal_settings_share_rows_and_networks(spark, sf001, tmp_path, monkeypatch):
+    stacks = []
+    monkeypatch.setattr(N, "NetworkStack", lambda *args, made=N.NetworkStack: stacks.append(made(*args)) or stacks[-1])
+    axes = (["standard"], [0.05], [0.0], [0.5], [[4]], [2])
+    specs = spark.createDataFrame([(7, "a", 1, 3, *axes), (8, "b", 1, 3, *axes)], SPEC)
+    log = str(tmp_path / "log")
+    spark.createDataFrame([], LOG_DDL).write.parquet(log)
+    found = run_search(spark, sf001, specs, log).toPandas()
+    assert sorted(found.search_id) == [7, 8] and found.trial_id.is_unique and found.test_mse.nunique() == 1
+    assert [len(stack.learners) for stack in stacks] == [3]
